@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Letters and digits of any script; a word boundary is "no letter or digit".
 ALNUM = r"\p{L}\p{N}"
@@ -68,7 +69,7 @@ def normalize_name(c: Column) -> Column:
     return F.lower(squeeze_spaces(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition (Arrow-batched; Spark has no built-in for it)."""
     import unicodedata
