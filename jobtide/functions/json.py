@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 # up to the closing quote of the current string is followed by a colon.  Value
 # strings are never followed by a colon in valid JSON, and characters outside
 # strings cannot reach a quote-colon pair, so only key characters match.
-_IN_KEY = r'(?=(?:[^"\\]|\\.)*"\s*:)'
+# Possessive quantifiers: the scan to the closing quote never backtracks, and
+# Java's matcher does not recurse once per character of a long value.
+_IN_KEY = r'(?=(?:[^"\\]++|\\.)*+"\s*:)'
 
 
 def is_json_object(c: Column) -> Column:

@@ -40,7 +40,8 @@ HTML_ENTITIES = [
     ("&amp;", "&"),
 ]
 
-_SCRIPT_STYLE_COMMENT = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>|<!--.*?-->"
+_SCRIPT_STYLE_COMMENT = (r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
+                         r"|<!--.*?-->")
 _TAG = r"<[A-Za-z/!][^>]*>"
 
 
