@@ -81,9 +81,10 @@ def phrase_occurrences(texts: DataFrame, keys: list[str], text: str,
                 (i + 2 * k - 1 == n).alias("after_is_edge")))
 
     starts = F.filter(F.sequence(F.lit(1), n), lambda i: F.element_at(F.col("__p"), i).rlike(_IS_WORD))
+    # windows go straight into the join: with a small vocabulary Spark
+    # broadcasts it and the windows are never shuffled
     cand = (t.select(*keys, F.explode(F.flatten(F.transform(starts, windows))).alias("w"))
-            .select(*keys, "w.*")
-            .distinct())
+            .select(*keys, "w.*"))
     joined = cand.join(parts, "core")
     prefix_ok = (F.col("prefix") == "") | (
         F.col("before").endswith(F.col("prefix"))
