@@ -181,12 +181,16 @@ def historic_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines loaded with a schema inferred from the data, as the original loader did.
 
     The lines are landed as files (one folder per export file), read back
-    with full-sample inference, and tagged with their export year.
+    with full-sample inference, tagged with their export year and written as
+    a landing table partitioned by year (undamaged lines have a NULL
+    ``_corrupt_record``).
     """
     out = run_dir(spark, "historic-inferred")
     land_raw_lines(read_table(spark, tables_dir, "export_lines"), f"{out}/raw")
     df = read_inferred(spark, f"{out}/raw")
-    return df.withColumn("export_year", export_year(F.col("file_name"))).drop("file_name")
+    df = df.withColumn("export_year", export_year(F.col("file_name"))).drop("file_name")
+    replace_partitions(df, f"{out}/landing", ["export_year"])
+    return spark.read.parquet(f"{out}/landing")
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -------

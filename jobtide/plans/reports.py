@@ -17,6 +17,7 @@ from jobtide.functions.dates import utc_date, utc_month, week_start
 from jobtide.functions.text import nfc, normalize_location, normalize_name
 from jobtide.functions.fingerprint import fingerprint128
 from jobtide.operators.latest import asc_nulls_last, desc_nulls_last, pick_one
+from jobtide.session import run_dir
 from jobtide.sources.tables import read_table
 
 DIMENSIONS = {"company": "company_name", "category": "category_name",
@@ -230,29 +231,88 @@ def _state():
                            (_names("locations"), True)])
 
 
-def change_history(lines: DataFrame) -> DataFrame:
-    """Versions of each posting across run dates: a new version when its content changed.
+def run_states(lines: DataFrame) -> DataFrame:
+    """(id, run_date, state): the posting's content on each run date as a sorted fingerprint set.
 
     A run date's state is the set of distinct content tuples of the posting's
-    lines that day, kept as a sorted set of 128-bit fingerprints, so states
-    compare without moving descriptions around.  The window then runs over
-    one row per (posting, run date).
+    lines that day, kept as 128-bit fingerprints, so states compare without
+    moving descriptions around.
     """
-    states = (lines.select("id", "run_date", _state().alias("fp"))
-              .groupBy("id", "run_date").agg(F.array_sort(F.collect_set("fp")).alias("state")))
-    by_date = Window.partitionBy("id").orderBy("run_date")
+    return (lines.select("id", "run_date", _state().alias("fp"))
+            .groupBy("id", "run_date").agg(F.array_sort(F.collect_set("fp")).alias("state")))
+
+
+def new_versions(states: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Version starts (id, version, valid_from, state) found in ``states``.
+
+    ``current`` holds each posting's latest stored version (id, version,
+    state); a run date starts a new version when its state differs from the
+    previous run date's, or from the stored one for the first new run date.
+    The window runs over one row per (posting, run date).
+    """
+    rows = states.select("id", "run_date", "state", F.lit(0).alias("__stored"))
+    if current is not None:
+        rows = rows.unionByName(current.select(
+            "id", F.lit(None).cast("date").alias("run_date"), "state", F.col("version").alias("__stored")))
+    by_date = Window.partitionBy("id").orderBy(F.col("run_date").asc_nulls_first())
     changed = F.coalesce(F.lag("state").over(by_date) != F.col("state"), F.lit(True))
-    versions = states.withColumn("version", F.sum(changed.cast("int")).over(by_date))
-    starts = versions.groupBy("id", "version").agg(F.min("run_date").alias("valid_from"))
+    base = F.max("__stored").over(Window.partitionBy("id"))
+    marked = rows.withColumn("__changed", changed).withColumn("__base", base)
+    numbered = (marked.where(F.col("run_date").isNotNull())
+                .withColumn("__n", F.sum(F.col("__changed").cast("int")).over(by_date)))
+    starts = numbered.where("__changed").select(
+        "id", (F.col("__base") + F.col("__n")).cast("int").alias("version"),
+        F.col("run_date").alias("valid_from"), "state")
+    return starts
+
+
+def history_view(versions: DataFrame) -> DataFrame:
+    """Versions with valid_to (the next version's start) and is_current."""
     nxt = Window.partitionBy("id").orderBy("version")
-    return (starts.withColumn("valid_to", F.lead("valid_from").over(nxt))
+    return (versions.withColumn("valid_to", F.lead("valid_from").over(nxt))
             .select("id", F.col("version").cast("int"), "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def change_history(lines: DataFrame) -> DataFrame:
+    """Versions of each posting across run dates: a new version when its content changed."""
+    return history_view(new_versions(run_states(lines)))
+
+
+class VersionStore:
+    """Posting versions kept append-only at ``path``: later runs add new versions,
+    closed versions are never rewritten (valid_to is derived when reading)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception:  # nothing stored yet
+            return None
+
+    def update(self, lines: DataFrame) -> None:
+        """Add the versions that run dates after the last stored one start."""
+        stored = self.versions()
+        current = None
+        if stored is not None:
+            last = stored.agg(F.max("valid_from")).first()[0]
+            lines = lines.where(F.col("run_date") > F.lit(last))
+            current = pick_one(stored, ["id"], [-F.col("version")], ["version", "state"])
+        added = new_versions(run_states(lines), current)
+        added.write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return history_view(self.versions())
+
+
 def posting_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Version history of each posting across landed runs."""
-    return change_history(read_table(spark, tables_dir, "daily_postings"))
+    """Version history of each posting across landed runs, kept in an append-only store."""
+    store = VersionStore(spark, run_dir(spark, "posting-history"))
+    store.update(read_table(spark, tables_dir, "daily_postings"))
+    return store.read()
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -------

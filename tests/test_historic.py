@@ -115,3 +115,57 @@ def test_strict_time_fails_on_bad_text(spark):
         historic.flatten_historic(parse_landing(df)).collect()
     lenient = historic.flatten_historic(parse_landing(df), strict_time=False).collect()
     assert lenient[0].posted_time_stamp is None
+
+
+def _obj(line):
+    import json
+    try:
+        v = json.loads(line)
+    except ValueError:
+        return None
+    return v if isinstance(v, dict) else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_declared_load_matches_python_parse(spark, scale):
+    import json
+
+    from jobtide.schemas import HISTORIC_DECLARED_FIELDS
+    from jobtide.sources.tables import read_table
+    d = tables(scale)
+    lines = [r for r in read_table(spark, d, "export_lines").collect() if r.line.strip()]
+    out = historic.historic_declared_load(spark, d)
+    text_cols = [n for n, t in HISTORIC_DECLARED_FIELDS if t == "STRING"]
+    json_cols = [n for n, t in HISTORIC_DECLARED_FIELDS if t == "VARIANT"]
+    got = out.select("export_year", *text_cols,
+                     *[F.to_json(F.col(c)).alias(c) for c in json_cols]).collect()
+    assert len(got) == len(lines)
+
+    def expected(r):
+        rec = _obj(r.line) or {}
+        year = int(r.file_name.split("export-")[1][:4])
+        texts = []
+        for c in text_cols:
+            v = rec.get(c)
+            texts.append(v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":")))
+        objs = [rec.get(c) for c in json_cols]
+        return (year, tuple(texts), json.dumps(objs, sort_keys=True))
+
+    def actual(r):
+        objs = [json.loads(r[c]) if r[c] is not None else None for c in json_cols]
+        return (r.export_year, tuple(r[c] for c in text_cols), json.dumps(objs, sort_keys=True))
+
+    from collections import Counter
+    assert Counter(map(actual, got)) == Counter(map(expected, lines))
+
+
+def test_inferred_load_reads_every_record(spark):
+    from jobtide.sources.tables import read_table
+    d = tables("sf0.01")
+    out = historic.historic_inferred_load(spark, d)
+    lines = read_table(spark, d, "export_lines").collect()
+    records = [r for r in lines if _obj(r.line) is not None]
+    assert "export_year" in out.columns and "orgTags" in out.columns
+    parsed = out.where(F.col("_corrupt_record").isNull()).count() if "_corrupt_record" in out.columns \
+        else out.count()
+    assert parsed == len(records)

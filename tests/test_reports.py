@@ -50,3 +50,23 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     d = tables(scale)
     assert_same_rows(job(spark, d), d, sql)
+
+
+def test_history_store_appends_only_new_versions(spark):
+    from pyspark.sql import functions as F
+
+    from jobtide.session import run_dir
+    from tests.oracle import rows_of_spark
+    d = tables("sf0.01")
+    lines = read_table(spark, d, "daily_postings")
+    dates = sorted(x[0] for x in lines.select("run_date").distinct().collect())
+    store = r.VersionStore(spark, run_dir(spark, "test-history") + "/versions")
+    store.update(lines.where(F.col("run_date") <= dates[len(dates) // 3]))
+    closed_before = {row for row in rows_of_spark(store.read()) if row[4] is False}
+    store.update(lines.where(F.col("run_date") <= dates[2 * len(dates) // 3]))
+    store.update(lines)
+    store.update(lines)  # nothing new: adds nothing
+    stepped = Counter(rows_of_spark(store.read()))
+    full = Counter(rows_of_spark(r.change_history(lines)))
+    assert stepped == full
+    assert closed_before <= set(stepped)
