@@ -46,3 +46,8 @@ def failed(source: Column, converted: Column) -> Column:
 def try_iso_timestamp(c: Column) -> Column:
     """Timestamp from ISO-8601 text with a zone ('Z' or an offset); NULL if unreadable."""
     return F.try_to_timestamp(c)
+
+
+def or_empty(arr: Column) -> Column:
+    """An array, or an empty array when it is NULL."""
+    return F.coalesce(arr, F.array())

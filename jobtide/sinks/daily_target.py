@@ -7,6 +7,12 @@ overwrite of that one partition, so re-running a load (after a failure, say)
 replaces its rows instead of adding them twice, and never touches other
 loads or the base table.  ``<root>/_progress`` records completed loads; Spark
 skips folders whose names start with '_' when reading the data.
+
+Incremental loads only need the set of keys the target holds.  Scanning the
+whole target's key column on every load grows with the target, so a key
+index is kept beside it: ``<root>/_keys_<key>/load=<label>`` holds the
+distinct keys of each load (written with the load, replaced with it), and
+the base table's keys are indexed once on first use.
 """
 
 from __future__ import annotations
@@ -20,6 +26,8 @@ from jobtide.schemas import DAILY_TARGET_COLUMNS, DAILY_TARGET_DDL
 from jobtide.sinks.files import append_table, replace_partitions
 
 LOAD = "load"
+INDEXED_KEYS = ("publication_date", "job_id")
+BASE_LABEL = "__base__"
 
 
 class DailyTarget:
@@ -56,14 +64,52 @@ class DailyTarget:
             rows = base.unionByName(rows)
         return rows
 
+    def _index_path(self, key: str) -> str:
+        return f"{self.root}/_keys_{key}"
+
+    def key_index(self, key: str, exclude_loads: Iterable[str] = ()) -> DataFrame:
+        """Distinct ``key`` values the target holds (column ``key``), from the key index.
+
+        The base table is indexed on first use; loads are indexed when written.
+        """
+        if key not in INDEXED_KEYS:
+            return self.read(exclude_loads).select(key).distinct()
+        path = self._index_path(key)
+        dtype = dict(x.split(" ", 1) for x in DAILY_TARGET_DDL.split(", "))[key]
+        if self.base_path and BASE_LABEL not in self._indexed_labels(path):
+            base = self.spark.read.parquet(self.base_path).select(key).distinct()
+            replace_partitions(base.withColumn(LOAD, F.lit(BASE_LABEL)), path, [LOAD])
+        try:
+            index = self.spark.read.schema(f"{key} {dtype}, {LOAD} STRING").parquet(path)
+        except Exception:  # no load written yet
+            return self.spark.createDataFrame([], f"{key} {dtype}")
+        excluded = list(exclude_loads)
+        if excluded:
+            index = index.where(~F.col(LOAD).isin(excluded))
+        return index.select(key)
+
+    def _indexed_labels(self, path: str) -> set:
+        try:
+            return {r[0] for r in self.spark.read.parquet(path).select(LOAD).distinct().collect()}
+        except Exception:
+            return set()
+
     # -- writing -----------------------------------------------------------
-    def write_loads(self, rows: DataFrame, label_col: str | None = None, label: str | None = None) -> None:
-        """Write rows as loads, one partition per label; rewrites those labels only."""
+    def write_loads(self, rows: DataFrame, label_col: str | None = None, label: str | None = None,
+                    labels: Iterable[str] | None = None) -> None:
+        """Write rows as loads, one partition per label; rewrites those labels only.
+
+        With ``label_col``, ``labels`` names the labels the rows may carry.  The
+        key index of the written labels is rebuilt from the written files.
+        """
         if label is not None:
             rows = rows.withColumn(LOAD, F.lit(label))
         elif label_col is not None:
             rows = rows.withColumn(LOAD, F.col(label_col).cast("string"))
         replace_partitions(rows.select(*DAILY_TARGET_COLUMNS, LOAD), self.root, [LOAD])
+        written = self.loads([label] if label is not None else list(labels or []))
+        for key in INDEXED_KEYS:
+            replace_partitions(written.select(key, LOAD).distinct(), self._index_path(key), [LOAD])
 
     # -- progress ------------------------------------------------------------
     def completed(self) -> list[str]:

@@ -32,7 +32,7 @@ def load_batch(target: DailyTarget, key: str = "publication_date"):
         # so the source files are read once per micro-batch
         flat = flatten_daily(batch, keep=("run_date",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            current = target.read(exclude_loads=[label])
+            current = target.key_index(key, exclude_loads=[label])
             added = first_arrivals(flat, current, key, "run_date")
             target.write_loads(added, label=label)
         finally:
