@@ -52,9 +52,12 @@ def conversion_failures(converted: DataFrame) -> dict[str, int]:
 def convert_historic_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert wrapped landing values to real types; bad values become NULL and are counted."""
     out = run_dir(spark, "historic-typed")
-    convert_types(read_table(spark, tables_dir, "historic_landing")).write.parquet(out)
-    typed = spark.read.parquet(out)
-    log.info("failed conversions: %s", conversion_failures(typed))
+    convert_types(read_table(spark, tables_dir, "historic_landing")).write.parquet(f"{out}/typed")
+    typed = spark.read.parquet(f"{out}/typed")
+    failures = conversion_failures(typed)
+    log.info("failed conversions: %s", failures)
+    (spark.createDataFrame(sorted(failures.items()), "column STRING, failed BIGINT")
+     .coalesce(1).write.parquet(f"{out}/failures"))
     return typed
 
 

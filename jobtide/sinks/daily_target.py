@@ -70,25 +70,38 @@ class DailyTarget:
     def key_index(self, key: str, exclude_loads: Iterable[str] = ()) -> DataFrame:
         """Distinct ``key`` values the target holds (column ``key``), from the key index.
 
-        The base table is indexed on first use; loads are indexed when written.
+        Labels not indexed yet (the base table, new loads) are indexed here,
+        once, in one write; ``exclude_loads`` are left out (they are being
+        rewritten).
         """
+        excluded = set(exclude_loads)
         if key not in INDEXED_KEYS:
-            return self.read(exclude_loads).select(key).distinct()
+            return self.read(excluded).select(key).distinct()
         path = self._index_path(key)
+        have = self._labels_in(path)
+        missing_loads = sorted(self._labels_in(self.root) - have - excluded)
+        pieces = []
+        if self.base_path and BASE_LABEL not in have:
+            pieces.append(self.spark.read.parquet(self.base_path).select(key)
+                          .withColumn(LOAD, F.lit(BASE_LABEL)))
+        if missing_loads:
+            pieces.append(self.loads(missing_loads).select(key, LOAD))
+        if pieces:
+            fresh = pieces[0]
+            for p in pieces[1:]:
+                fresh = fresh.unionByName(p)
+            replace_partitions(fresh.distinct(), path, [LOAD])
         dtype = dict(x.split(" ", 1) for x in DAILY_TARGET_DDL.split(", "))[key]
-        if self.base_path and BASE_LABEL not in self._indexed_labels(path):
-            base = self.spark.read.parquet(self.base_path).select(key).distinct()
-            replace_partitions(base.withColumn(LOAD, F.lit(BASE_LABEL)), path, [LOAD])
         try:
             index = self.spark.read.schema(f"{key} {dtype}, {LOAD} STRING").parquet(path)
-        except Exception:  # no load written yet
+        except Exception:  # nothing loaded or indexed yet
             return self.spark.createDataFrame([], f"{key} {dtype}")
-        excluded = list(exclude_loads)
         if excluded:
-            index = index.where(~F.col(LOAD).isin(excluded))
+            index = index.where(~F.col(LOAD).isin(sorted(excluded)))
         return index.select(key)
 
-    def _indexed_labels(self, path: str) -> set:
+    def _labels_in(self, path: str) -> set:
+        """Load labels present under ``path`` (one small row per label)."""
         try:
             return {r[0] for r in self.spark.read.parquet(path).select(LOAD).distinct().collect()}
         except Exception:
@@ -99,17 +112,21 @@ class DailyTarget:
                     labels: Iterable[str] | None = None) -> None:
         """Write rows as loads, one partition per label; rewrites those labels only.
 
-        With ``label_col``, ``labels`` names the labels the rows may carry.  The
-        key index of the written labels is rebuilt from the written files.
+        With ``label_col``, ``labels`` names the labels the rows may carry.  A
+        rewritten label that was already indexed has its index entry rebuilt
+        from the written files; new labels are indexed when first looked up.
         """
         if label is not None:
             rows = rows.withColumn(LOAD, F.lit(label))
         elif label_col is not None:
             rows = rows.withColumn(LOAD, F.col(label_col).cast("string"))
         replace_partitions(rows.select(*DAILY_TARGET_COLUMNS, LOAD), self.root, [LOAD])
-        written = self.loads([label] if label is not None else list(labels or []))
+        written = {label} if label is not None else set(labels or [])
         for key in INDEXED_KEYS:
-            replace_partitions(written.select(key, LOAD).distinct(), self._index_path(key), [LOAD])
+            stale = sorted(written & self._labels_in(self._index_path(key)))
+            if stale:
+                replace_partitions(self.loads(stale).select(key, LOAD).distinct(),
+                                   self._index_path(key), [LOAD])
 
     # -- progress ------------------------------------------------------------
     def completed(self) -> list[str]:
