@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.incremental import first_arrivals, new_by_key, not_in_target
+from jobtide.operators.incremental import new_by_key, not_in_target
 from jobtide.operators.unnest import fanout, length_or_zero, unnest
 from jobtide.schemas import DAILY_TARGET_COLUMNS
 from jobtide.session import run_dir
@@ -53,6 +53,30 @@ def flatten_daily(lines: DataFrame, outer: bool = False, keep: tuple[str, ...] =
     return flat.select(*keep, *DAILY_TARGET_COLUMNS)
 
 
+# Target key -> the landed line column it comes from.
+LINE_KEYS = {"publication_date": "publication_date", "job_id": "id"}
+
+
+def first_arrival_lines(lines: DataFrame, target_keys: DataFrame, key: str) -> DataFrame:
+    """Landed lines a run-date-ordered load adds, decided before flattening.
+
+    The key and the run date are line-level, so the rule of
+    :func:`jobtide.operators.incremental.first_arrivals` is evaluated on
+    narrow (key, run date) data: per new key, the first run date holding a
+    line that flattens to at least one row.  The lines are then matched to
+    that small table, so only unexpanded lines (never the fanned-out rows)
+    can be shuffled, and only when the table is too large to broadcast.
+    """
+    col = LINE_KEYS[key]
+    fan = fanout([F.col("categories"), F.col("levels"), F.col("locations")])
+    narrow = lines.where(fan > 0).select(F.col(col).alias("__k"), "run_date")
+    firsts = narrow.groupBy("__k").agg(F.min("run_date").alias("__first"))
+    keys = target_keys.select(F.col(key).alias("__t")).distinct()
+    fresh = firsts.join(keys, firsts["__k"].eqNullSafe(keys["__t"]), "left_anti")
+    cond = lines[col].eqNullSafe(fresh["__k"]) & (lines["run_date"] == fresh["__first"])
+    return lines.join(fresh, cond, "left_semi")
+
+
 def daily_rows_expected(lines: DataFrame) -> DataFrame:
     """Per line, the number of target rows flattening gives (inner unnest)."""
     return lines.select("id", "run_date",
@@ -137,7 +161,7 @@ def catch_up(target: DailyTarget, lines: DataFrame, key: str = "publication_date
 
     Every run date is its own load (``load=<run date>``).  Pending dates are
     processed ``dates_per_job`` at a time (all at once by default) with
-    :func:`first_arrivals`, which gives the same rows as loading them one by
+    :func:`first_arrival_lines`, which gives the same rows as loading them one by
     one.  After each group has committed, its dates are recorded as completed.
     Returns every row added by this folder's loads, with its run date.
     """
@@ -153,7 +177,7 @@ def catch_up(target: DailyTarget, lines: DataFrame, key: str = "publication_date
         group = [d.isoformat() for d in dates[i:i + step]]
         batch = pending.where(F.col("run_date").isin(dates[i:i + step]))
         current = target.key_index(key, exclude_loads=group)
-        added = first_arrivals(flatten_daily(batch, keep=("run_date",)), current, key, "run_date")
+        added = flatten_daily(first_arrival_lines(batch, current, key), keep=("run_date",))
         target.write_loads(added, label_col="run_date", labels=group)
         target.mark_completed([group[-1]])
     return (target.loads()

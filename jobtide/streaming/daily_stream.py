@@ -2,7 +2,7 @@
 
 Landed daily files (Parquet, one folder per run date) are read as a file
 stream.  Each micro-batch is loaded into the daily target by publication
-timestamp with :func:`jobtide.operators.incremental.first_arrivals`, so a
+timestamp with :func:`jobtide.plans.daily.first_arrival_lines`, so a
 micro-batch holding several run dates gives the same rows as loading them
 one date at a time, and no watermark drops late postings.
 
@@ -19,8 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtide.operators.incremental import first_arrivals
-from jobtide.plans.daily import DAILY_COLUMNS, flatten_daily
+from jobtide.plans.daily import DAILY_COLUMNS, first_arrival_lines, flatten_daily
 from jobtide.sinks.daily_target import DailyTarget
 
 
@@ -28,15 +27,15 @@ def load_batch(target: DailyTarget, key: str = "publication_date"):
     """A ``foreachBatch`` function adding each micro-batch's new rows to ``target``."""
     def run(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id:012d}"
-        # the rule reads the batch twice (rows and per-key first dates): keep it
-        # so the source files are read once per micro-batch
-        flat = flatten_daily(batch, keep=("run_date",)).persist(StorageLevel.MEMORY_AND_DISK)
+        # the rule reads the batch twice (keys and first dates, then the lines):
+        # keep it so the source files are read once per micro-batch
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             current = target.key_index(key, exclude_loads=[label])
-            added = first_arrivals(flat, current, key, "run_date")
+            added = flatten_daily(first_arrival_lines(kept, current, key), keep=("run_date",))
             target.write_loads(added, label=label)
         finally:
-            flat.unpersist()
+            kept.unpersist()
     return run
 
 
