@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.spread import spread
+
 _ALNUM = r"\p{L}\p{N}"
 _BOUNDARY = rf"(?<=[{_ALNUM}])(?=[^{_ALNUM}])|(?<=[^{_ALNUM}])(?=[{_ALNUM}])"
 _IS_WORD = rf"^[{_ALNUM}]"
@@ -59,14 +61,17 @@ def phrase_occurrences(texts: DataFrame, keys: list[str], text: str,
     Both sides are compared as given; lower-case them first to ignore case.
     """
     parts = phrase_parts(phrases, phrase)
-    bad = parts.where(F.col("words") == 0).limit(1).collect()
-    if bad:
-        raise ValueError(f"phrase without letters or digits cannot be matched: {bad[0]['phrase']!r}")
-    max_words = parts.agg(F.max("words")).first()[0] or 0
+    stats = parts.agg(F.max("words").alias("most"),
+                      F.min_by("phrase", "words").alias("fewest_phrase"),
+                      F.min("words").alias("fewest")).first()
+    if stats["fewest"] == 0:
+        raise ValueError(f"phrase without letters or digits cannot be matched: {stats['fewest_phrase']!r}")
+    max_words = stats["most"] or 0
     if max_words == 0:
         return texts.select(*keys, F.lit(None).cast("string").alias(phrase)).limit(0)
 
-    t = texts.select(*keys, pieces(F.col(text)).alias("__p")).where(F.col("__p").isNotNull())
+    t = (spread(texts.select(*keys, text), *keys)
+         .select(*keys, pieces(F.col(text)).alias("__p")).where(F.col("__p").isNotNull()))
     n = F.size("__p")
 
     def windows(i):

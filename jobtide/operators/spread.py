@@ -1,0 +1,19 @@
+"""Spread CPU-heavy per-row work over the cluster when the input is narrow.
+
+A few large input files give a few scan tasks; per-row work that is far
+heavier than reading (tokenising long texts, hashing every shingle) then runs
+on a few cores.  :func:`spread` hash-repartitions by a key only when the
+input has fewer partitions than the cluster runs tasks at once, so a large
+input, already split into many partitions, is not shuffled again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)

@@ -64,3 +64,24 @@ def test_small_helpers(spark):
     df = spark.createDataFrame([(None, "12"), (["a"], None)], "a ARRAY<STRING>, t STRING")
     rows = df.select(F.size(or_empty("a")).alias("n"), to_long(F.col("t")).alias("v")).collect()
     assert [(r.n, r.v) for r in rows] == [(0, 12), (1, None)]
+
+
+def test_phrase_matching_edges(spark):
+    import pytest
+
+    from jobtide.operators.phrases import phrase_occurrences
+    # made-up texts for the test
+    texts = spark.createDataFrame([
+        (1, ".net developer, c# and node.js"),
+        (2, "asp.net and c#m and node.jsx"),
+        (3, "project  management / project management"),
+        (4, "c#"),
+        (5, ""),
+        (6, None),
+    ], "id BIGINT, t STRING")
+    vocab = spark.createDataFrame([(".net",), ("c#",), ("node.js",), ("project management",), ("net",)], "phrase STRING")
+    got = sorted((r.id, r.phrase) for r in phrase_occurrences(texts, ["id"], "t", vocab).collect())
+    assert got == [(1, ".net"), (1, "c#"), (1, "net"), (1, "node.js"),
+                   (2, "net"), (3, "project management"), (4, "c#")]
+    with pytest.raises(ValueError, match="letters or digits"):
+        phrase_occurrences(texts, ["id"], "t", spark.createDataFrame([("++",)], "phrase STRING")).collect()
