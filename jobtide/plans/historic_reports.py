@@ -71,10 +71,12 @@ def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted with map-side combine.
     """
     landing = _landing(spark, tables_dir)
-    s = tag_set(F.col("orgTags.SKILLS"), True)
+    # the set is a column, so the nested lambdas below do not rebuild it per element
+    sets = landing.select(tag_set(F.col("orgTags.SKILLS"), True).alias("s"))
+    s = F.col("s")
     pairs = F.flatten(F.transform(s, lambda a: F.transform(
         F.filter(s, lambda b: b > a), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))
-    return (landing.select(F.explode(pairs).alias("p")).select("p.*")
+    return (sets.select(F.explode(pairs).alias("p")).select("p.*")
             .groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("postings")))
 
 
