@@ -43,9 +43,18 @@ def failed(source: Column, converted: Column) -> Column:
     return source.isNotNull() & converted.isNull()
 
 
+_HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
 def try_iso_timestamp(c: Column) -> Column:
-    """Timestamp from ISO-8601 text with a zone ('Z' or an offset); NULL if unreadable."""
-    return F.try_to_timestamp(c)
+    """Timestamp from ISO-8601 text; text without a zone is read as UTC.
+
+    NULL when unreadable.  The zone is made explicit before parsing, so the
+    result does not depend on the session time zone.
+    """
+    text = F.trim(c)
+    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
 
 
 def or_empty(arr: Column) -> Column:

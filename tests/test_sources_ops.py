@@ -85,3 +85,19 @@ def test_phrase_matching_edges(spark):
                    (2, "net"), (3, "project management"), (4, "c#")]
     with pytest.raises(ValueError, match="letters or digits"):
         phrase_occurrences(texts, ["id"], "t", spark.createDataFrame([("++",)], "phrase STRING")).collect()
+
+
+def test_iso_timestamps_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from jobtide.functions.convert import try_iso_timestamp
+    df = spark.createDataFrame([("2024-12-26T12:20:00.000000Z",), ("2024-12-26T12:20:00",),
+                                ("2024-12-26T13:20:00+01:00",), ("garbage",), (None,)], "t STRING")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(F.unix_micros(try_iso_timestamp(F.col("t")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = int(dt.datetime(2024, 12, 26, 12, 20, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert got == [want, want, want, None, None]
