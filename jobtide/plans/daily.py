@@ -266,6 +266,27 @@ def daily_batch_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.sum(n).cast("bigint").alias("n")))
 
 
+def daily_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed run date: what a timestamp-keyed replay of that date does.
+
+    lines and postings (distinct ids) landed; lines that flatten to nothing
+    (an empty or NULL category, level or location list); flat rows the lines
+    give; and rows a run-date-ordered load into the stored target would add.
+    """
+    lines = read_table(spark, tables_dir, "daily_postings")
+    fan = fanout([F.col("categories"), F.col("levels"), F.col("locations")])
+    per_date = lines.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("postings"),
+        F.count_if(fan == 0).cast("bigint").alias("lines_without_rows"),
+        F.sum(fan).cast("bigint").alias("flat_rows"))
+    stage_keys = read_table(spark, tables_dir, "job_stage").select("publication_date")
+    added = (first_arrival_lines(lines, stage_keys, "publication_date")
+             .groupBy("run_date").agg(F.sum(fan).cast("bigint").alias("rows_added")))
+    return (per_date.join(added, "run_date", "left")
+            .select("run_date", "lines", "postings", "lines_without_rows", "flat_rows",
+                    F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) -------
 
 _FLAT_SQL = """
@@ -349,3 +370,15 @@ r AS (
     UNION ALL SELECT id, run_date, 'no_company', k FROM g WHERE company IS NULL OR company.name IS NULL
     UNION ALL SELECT id, run_date, 'repeated_line', k - 1 FROM g WHERE k > 1)
 SELECT id, run_date, reason, CAST(sum(n) AS BIGINT) AS n FROM r GROUP BY ALL"""
+
+LOAD_SUMMARY_SQL = f"""
+WITH d AS (
+    SELECT run_date, count(*) AS lines, count(DISTINCT id) AS postings,
+           count(*) FILTER (WHERE coalesce(len(categories), 0) * coalesce(len(levels), 0)
+                                  * coalesce(len(locations), 0) = 0) AS lines_without_rows,
+           CAST(sum(coalesce(len(categories), 0) * coalesce(len(levels), 0) * coalesce(len(locations), 0)) AS BIGINT)
+               AS flat_rows
+    FROM daily_postings GROUP BY run_date),
+a AS (SELECT run_date, count(*) AS rows_added FROM ({CATCH_UP_SQL}) GROUP BY run_date)
+SELECT d.run_date, lines, postings, lines_without_rows, flat_rows, coalesce(rows_added, 0) AS rows_added
+FROM d LEFT JOIN a USING (run_date)"""

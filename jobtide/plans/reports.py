@@ -180,6 +180,20 @@ def timestamp_key_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new.join(blockers, "publication_date").select("id", "publication_date", "blocking_jobs")
 
 
+def target_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows stored more than once in the daily target, with their copy count.
+
+    A category repeated within one posting makes identical flat rows, which
+    inflate any ``count(*)`` over the target; this report finds them.  Rows
+    compare in all eight columns, NULL equal to NULL.
+    """
+    stage = read_table(spark, tables_dir, "job_stage")
+    cols = ["job_id", "publication_date", "category_name", "company_name", "level_name",
+            "location_name", "job_name", "job_description"]
+    return (stage.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
 # --- posting histories over landed runs ---------------------------------------------
 
 def posting_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,3 +456,8 @@ SELECT id, CAST(version AS INTEGER) AS version, valid_from,
        lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to,
        lead(valid_from) OVER (PARTITION BY id ORDER BY version) IS NULL AS is_current
 FROM g"""
+
+TARGET_DUPLICATE_ROWS_SQL = """
+SELECT job_id, publication_date, category_name, company_name, level_name, location_name,
+       job_name, job_description, count(*) AS copies
+FROM job_stage GROUP BY ALL HAVING count(*) > 1"""

@@ -24,6 +24,7 @@ CASES = [
     (daily.daily_fanout_report, daily.FANOUT_REPORT_SQL),
     (daily.daily_line_dedup, daily.LINE_DEDUP_SQL),
     (daily.daily_batch_validation, daily.BATCH_VALIDATION_SQL),
+    (daily.daily_load_summary, daily.LOAD_SUMMARY_SQL),
 ]
 
 

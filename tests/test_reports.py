@@ -31,6 +31,7 @@ CASES = [
     (r.posting_latest_snapshot, r.LATEST_SNAPSHOT_SQL),
     (r.republished_postings, r.REPUBLISHED_SQL),
     (r.posting_change_history, r.CHANGE_HISTORY_SQL),
+    (r.target_duplicate_rows, r.TARGET_DUPLICATE_ROWS_SQL),
     (hr.historic_dashboard_counts, hr.HISTORIC_DASHBOARD_SQL),
     (hr.skill_counts_by_year, hr.SKILL_COUNTS_BY_YEAR_SQL),
     (hr.skill_pairs, hr.SKILL_PAIRS_SQL),
