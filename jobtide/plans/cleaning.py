@@ -124,7 +124,7 @@ def keyword_search(spark: SparkSession, tables_dir: str, word: str = "sql") -> D
             .agg(F.count(F.lit(1)).alias("lines_matched"), F.max("run_date").alias("last_run_date")))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 STRIP_HTML_SQL = r"""
 SELECT id, run_date,

@@ -180,8 +180,10 @@ def catch_up(target: DailyTarget, lines: DataFrame, key: str = "publication_date
         added = flatten_daily(first_arrival_lines(batch, current, key), keep=("run_date",))
         target.write_loads(added, label_col="run_date", labels=group)
         target.mark_completed([group[-1]])
+    # run-date loads only: other loads of the same target carry other labels
     return (target.loads()
-            .select(F.col(LOAD).cast("date").alias("run_date"), *DAILY_TARGET_COLUMNS))
+            .select(F.col(LOAD).try_cast("date").alias("run_date"), *DAILY_TARGET_COLUMNS)
+            .where(F.col("run_date").isNotNull()))
 
 
 def daily_catch_up_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +289,7 @@ def daily_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 _FLAT_SQL = """
     SELECT d.run_date, d.id AS job_id, d.publication_date, c.name AS category_name,

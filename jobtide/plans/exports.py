@@ -4,8 +4,8 @@
 * the field profile lists every JSON path with the kinds of value found there,
   per export year, to make drift between years visible;
 * duplicate postings are found by their export object id;
-* rewriting jobs reproduce the original preprocessing (whole lines) or apply
-  it to object keys only (values untouched).
+* rewriting jobs rewrite special characters in whole lines (values
+  included, for landing data built that way) or in object keys only.
 """
 
 from __future__ import annotations
@@ -154,7 +154,7 @@ def sanitize_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
                         check_unique_keys(F.col("line"), rewritten).alias("record"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 _OBJECT_LINES_SQL = """
 l AS (SELECT file_name, line_no, line,

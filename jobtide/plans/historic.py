@@ -131,7 +131,7 @@ def historic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def historic_ingest_line_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest after rewriting whole lines, values included, as the original script does."""
+    """Ingest after rewriting whole lines character by character, values included."""
     out = run_dir(spark, "historic-landing")
     ingest(read_table(spark, tables_dir, "export_lines"), f"{out}/landing",
            rewrite_lines=True, raw_path=f"{out}/rewritten")
@@ -178,7 +178,7 @@ def historic_declared_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def historic_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines loaded with a schema inferred from the data, as the original loader did.
+    """Export lines loaded with a schema inferred from the data itself, drift included.
 
     The lines are landed as files (one folder per export file), read back
     with full-sample inference, tagged with their export year and written as
@@ -193,7 +193,7 @@ def historic_inferred_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/landing")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 TRANSFORM_SQL = """
 WITH x AS (

@@ -212,7 +212,7 @@ def unified_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.unionByName(h)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 HISTORIC_DASHBOARD_SQL = """
 SELECT 'company' AS dimension, orgCompany.name AS value, export_year, count(DISTINCT id) AS postings

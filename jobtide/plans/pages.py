@@ -146,7 +146,7 @@ def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily(spark, read_table(spark, tables_dir, "api_pages"), workspace, target)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 _PARSED_PAGES_SQL = """
 p AS (SELECT page_id, run_id, run_date, location, status, fetched_at,

@@ -329,7 +329,7 @@ def posting_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 DASHBOARD_COUNTS_SQL = """
 WITH r AS (SELECT job_id, CAST(date_trunc('month', publication_date AT TIME ZONE 'UTC') AS DATE) AS month,

@@ -50,7 +50,7 @@ def posting_sample_by_category(spark: SparkSession, tables_dir: str, rate: float
     return picked.select("category_name", "job_id").distinct()
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 def _stream_final_sql() -> str:
     from jobtide.plans.daily import CATCH_UP_SQL

@@ -52,7 +52,7 @@ def renamed_type(dtype: T.DataType) -> T.DataType:
 
 
 def raw_schema() -> T.StructType:
-    return T._parse_datatype_string(HISTORIC_RAW_DDL)
+    return T.StructType.fromDDL(HISTORIC_RAW_DDL)
 
 
 def line_ids(lines: DataFrame) -> Column:
@@ -86,7 +86,7 @@ def parse_landing(lines: DataFrame, rewrite_lines: bool = False) -> DataFrame:
     own field names and the names are then rewritten ('$' and '-' to '_', one
     pass of '__' to '_') by a cast to the renamed struct type, which leaves
     values untouched.  With ``rewrite_lines`` the whole line is rewritten
-    first, values included, as the original preprocessing did.
+    first, values included (a character-level rewrite of the raw text).
 
     Returns ``id``, the landing fields and ``export_year``, plus ``file_name``
     and ``line_no`` for tracing.

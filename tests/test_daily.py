@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql(spark, job, sql, scale):
     from tests.conftest import tables
     d = tables(scale)
     assert_same_rows(job(spark, d), d, sql)
@@ -45,6 +45,7 @@ def _lines(spark, rows):
 
 
 def _line(i, day, pub, cats, levels, locs, company="Acme"):
+    """A made-up landed posting line for the tests."""
     return (i, day, pub, f"job {i}", None, "external", "<p>x</p>",
             None if company is None else (1, company, None),
             None if cats is None else [(c,) for c in cats],

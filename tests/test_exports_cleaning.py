@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql(spark, job, sql, scale):
     d = tables(scale)
     assert_same_rows(job(spark, d), d, sql)
 

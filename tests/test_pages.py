@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql(spark, job, sql, scale):
     d = tables(scale)
     assert_same_rows(job(spark, d), d, sql)
 
@@ -37,6 +37,7 @@ def _pages(spark, rows):
 
 
 def _body(page, count, n=1):
+    """A made-up API response for the tests."""
     results = [{"id": page * 100 + i, "publication_date": "2025-01-01T10:00:00Z", "name": "x",
                 "categories": [{"name": "IT"}], "levels": [{"name": "Mid"}],
                 "locations": [{"name": "Cork"}]} for i in range(n)]
@@ -62,6 +63,7 @@ def test_retried_page_counts_once_and_problems(spark):
         (1, 1, D, "cork", T0, 200, _body(1, 2)),
         (2, 1, D, "cork", T0 + dt.timedelta(seconds=5), 200, _body(1, 2, n=2)),  # retry wins
         (3, 1, D, "cork", T0, 429, '{"code": 429, "error": "Rate limit exceeded"}'),
+        # deliberately cut-off body, made up for the test
         (4, 1, D, "cork", T0, 200, '{"page": 2, "page_count": 2, "results": [{"id": 1'),
         (5, 1, D, "cork", T0, 200, '{"page": 2, "page_count": 2}'),
         (6, 1, D, "cork", T0, 200, '{"page": 1.5, "page_count": 2}'),

@@ -12,7 +12,12 @@ from tests.conftest import tables
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_flatten_reads_only_used_columns_and_stays_in_jvm(spark):
