@@ -77,12 +77,6 @@ def first_arrival_lines(lines: DataFrame, target_keys: DataFrame, key: str) -> D
     return lines.join(fresh, cond, "left_semi")
 
 
-def daily_rows_expected(lines: DataFrame) -> DataFrame:
-    """Per line, the number of target rows flattening gives (inner unnest)."""
-    return lines.select("id", "run_date",
-                        fanout([F.col("categories"), F.col("levels"), F.col("locations")]).alias("rows"))
-
-
 # --- jobs ---------------------------------------------------------------------
 
 def daily_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
