@@ -31,6 +31,10 @@ _ALNUM = r"\p{L}\p{N}"
 _BOUNDARY = rf"(?<=[{_ALNUM}])(?=[^{_ALNUM}])|(?<=[^{_ALNUM}])(?=[{_ALNUM}])"
 _IS_WORD = rf"^[{_ALNUM}]"
 
+# Most distinct first words of phrase cores kept as an in-plan set to skip
+# window starts that cannot match; above it every word starts a window.
+MAX_START_WORDS = 100_000
+
 
 def pieces(c):
     """Alternating runs of letters/digits and of other characters."""
@@ -44,8 +48,8 @@ def phrase_parts(phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
     word_idx = F.filter(F.sequence(F.lit(1), F.size("__p")),
                         lambda i: F.element_at(F.col("__p"), i).rlike(_IS_WORD))
     p = p.withColumn("__w", word_idx)
-    first = F.element_at(F.col("__w"), 1)
-    last = F.element_at(F.col("__w"), -1)
+    first = F.try_element_at(F.col("__w"), F.lit(1))
+    last = F.try_element_at(F.col("__w"), F.lit(-1))
     return p.select(
         "phrase",
         F.array_join(F.slice("__p", first, last - first + 1), "").alias("core"),
@@ -63,7 +67,8 @@ def phrase_occurrences(texts: DataFrame, keys: list[str], text: str,
     parts = phrase_parts(phrases, phrase)
     stats = parts.agg(F.max("words").alias("most"),
                       F.min_by("phrase", "words").alias("fewest_phrase"),
-                      F.min("words").alias("fewest")).first()
+                      F.min("words").alias("fewest"),
+                      F.count_distinct(F.try_element_at(pieces(F.col("core")), F.lit(1))).alias("starts")).first()
     if stats["fewest"] == 0:
         raise ValueError(f"phrase without letters or digits cannot be matched: {stats['fewest_phrase']!r}")
     max_words = stats["most"] or 0
@@ -85,7 +90,16 @@ def phrase_occurrences(texts: DataFrame, keys: list[str], text: str,
                 F.when(i + 2 * k - 1 <= n, F.element_at("__p", i + 2 * k - 1)).alias("after"),
                 (i + 2 * k - 1 == n).alias("after_is_edge")))
 
-    starts = F.filter(F.sequence(F.lit(1), n), lambda i: F.element_at(F.col("__p"), i).rlike(_IS_WORD))
+    if stats["starts"] <= MAX_START_WORDS:
+        # a window can only match where a phrase core's first word stands: a
+        # hash-set test per piece skips building every other window (the list
+        # is bounded above, so it is safe to keep in the plan)
+        first_words = [r[0] for r in parts.select(F.try_element_at(pieces(F.col("core")), F.lit(1)))
+                       .distinct().collect() if r[0] is not None]
+        starts = F.filter(F.sequence(F.lit(1), n),
+                          lambda i: F.element_at(F.col("__p"), i).isin(first_words))
+    else:
+        starts = F.filter(F.sequence(F.lit(1), n), lambda i: F.element_at(F.col("__p"), i).rlike(_IS_WORD))
     # windows go straight into the join: with a small vocabulary Spark
     # broadcasts it and the windows are never shuffled
     cand = (t.select(*keys, F.explode(F.flatten(F.transform(starts, windows))).alias("w"))
