@@ -11,8 +11,10 @@ skips folders whose names start with '_' when reading the data.
 Incremental loads only need the set of keys the target holds.  Scanning the
 whole target's key column on every load grows with the target, so a key
 index is kept beside it: ``<root>/_keys_<key>/load=<label>`` holds the
-distinct keys of each load (written with the load, replaced with it), and
-the base table's keys are indexed once on first use.
+distinct keys of each load and of the base table, built once on first use.
+Two small logs, ``<root>/_labels`` (labels written) and
+``<root>/_indexed_<key>`` (labels indexed), tell which loads still need
+indexing without listing or opening the target's files.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ class DailyTarget:
         self.root = root.rstrip("/")
         self.base_path = base_path
         self.progress_path = f"{self.root}/_progress"
+        self.labels_path = f"{self.root}/_labels"
 
     # -- reading -----------------------------------------------------------
     def _loads(self) -> DataFrame:
@@ -72,25 +75,30 @@ class DailyTarget:
 
         Labels not indexed yet (the base table, new loads) are indexed here,
         once, in one write; ``exclude_loads`` are left out (they are being
-        rewritten).
+        rewritten).  Which labels exist and which are indexed is read from two
+        small logs, never from the target's files.
         """
         excluded = set(exclude_loads)
         if key not in INDEXED_KEYS:
             return self.read(excluded).select(key).distinct()
         path = self._index_path(key)
-        have = self._labels_in(path)
-        missing_loads = sorted(self._labels_in(self.root) - have - excluded)
-        pieces = []
+        indexed_log = f"{self.root}/_indexed_{key}"
+        have = self._logged(indexed_log)
+        missing_loads = sorted(self._logged(self.labels_path) - have - excluded)
+        pieces, done = [], []
         if self.base_path and BASE_LABEL not in have:
             pieces.append(self.spark.read.parquet(self.base_path).select(key)
                           .withColumn(LOAD, F.lit(BASE_LABEL)))
+            done.append(BASE_LABEL)
         if missing_loads:
             pieces.append(self.loads(missing_loads).select(key, LOAD))
+            done.extend(missing_loads)
         if pieces:
             fresh = pieces[0]
             for p in pieces[1:]:
                 fresh = fresh.unionByName(p)
             replace_partitions(fresh.distinct(), path, [LOAD])
+            self._log(indexed_log, done)
         dtype = dict(x.split(" ", 1) for x in DAILY_TARGET_DDL.split(", "))[key]
         try:
             index = self.spark.read.schema(f"{key} {dtype}, {LOAD} STRING").parquet(path)
@@ -100,21 +108,28 @@ class DailyTarget:
             index = index.where(~F.col(LOAD).isin(sorted(excluded)))
         return index.select(key)
 
-    def _labels_in(self, path: str) -> set:
-        """Load labels present under ``path`` (one small row per label)."""
+    def _logged(self, path: str) -> set:
+        """Labels recorded in a log (one small row per label and write)."""
         try:
             return {r[0] for r in self.spark.read.parquet(path).select(LOAD).distinct().collect()}
-        except Exception:
+        except Exception:  # log not written yet
             return set()
 
+    def _log(self, path: str, labels: Iterable[str]) -> None:
+        rows = [(str(x),) for x in labels]
+        if rows:
+            append_table(self.spark.createDataFrame(rows, f"{LOAD} STRING")
+                         .withColumn("logged_at", F.current_timestamp()).coalesce(1), path)
+
     # -- writing -----------------------------------------------------------
     def write_loads(self, rows: DataFrame, label_col: str | None = None, label: str | None = None,
                     labels: Iterable[str] | None = None) -> None:
         """Write rows as loads, one partition per label; rewrites those labels only.
 
-        With ``label_col``, ``labels`` names the labels the rows may carry.  A
-        rewritten label that was already indexed has its index entry rebuilt
-        from the written files; new labels are indexed when first looked up.
+        With ``label_col``, ``labels`` names the labels the rows may carry.  The
+        labels are logged after the write commits.  A rewritten label that was
+        already indexed has its index entry rebuilt from the written files; new
+        labels are indexed when first looked up.
         """
         if label is not None:
             rows = rows.withColumn(LOAD, F.lit(label))
@@ -122,8 +137,9 @@ class DailyTarget:
             rows = rows.withColumn(LOAD, F.col(label_col).cast("string"))
         replace_partitions(rows.select(*DAILY_TARGET_COLUMNS, LOAD), self.root, [LOAD])
         written = {label} if label is not None else set(labels or [])
+        self._log(self.labels_path, written)
         for key in INDEXED_KEYS:
-            stale = sorted(written & self._labels_in(self._index_path(key)))
+            stale = sorted(written & self._logged(f"{self.root}/_indexed_{key}"))
             if stale:
                 replace_partitions(self.loads(stale).select(key, LOAD).distinct(),
                                    self._index_path(key), [LOAD])
