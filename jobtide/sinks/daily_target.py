@@ -10,11 +10,9 @@ skips folders whose names start with '_' when reading the data.
 
 Incremental loads only need the set of keys the target holds.  Scanning the
 whole target's key column on every load grows with the target, so a key
-index is kept beside it: ``<root>/_keys_<key>/load=<label>`` holds the
-distinct keys of each load and of the base table, built once on first use.
-Two small logs, ``<root>/_labels`` (labels written) and
-``<root>/_indexed_<key>`` (labels indexed), tell which loads still need
-indexing without listing or opening the target's files.
+index is kept beside it for the publication timestamp, the default key:
+``<root>/_keys_<key>/load=<label>`` holds the distinct keys of each load
+(rebuilt with the load) and of the base table (built once, on first use).
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from jobtide.schemas import DAILY_TARGET_COLUMNS, DAILY_TARGET_DDL
 from jobtide.sinks.files import append_table, replace_partitions
 
 LOAD = "load"
-INDEXED_KEYS = ("publication_date", "job_id")
+INDEXED_KEYS = ("publication_date",)
 BASE_LABEL = "__base__"
 
 
@@ -38,7 +36,6 @@ class DailyTarget:
         self.root = root.rstrip("/")
         self.base_path = base_path
         self.progress_path = f"{self.root}/_progress"
-        self.labels_path = f"{self.root}/_labels"
 
     # -- reading -----------------------------------------------------------
     def _loads(self) -> DataFrame:
@@ -71,77 +68,59 @@ class DailyTarget:
         return f"{self.root}/_keys_{key}"
 
     def key_index(self, key: str, exclude_loads: Iterable[str] = ()) -> DataFrame:
-        """Distinct ``key`` values the target holds (column ``key``), from the key index.
+        """Distinct ``key`` values the target holds (column ``key``).
 
-        Labels not indexed yet (the base table, new loads) are indexed here,
-        once, in one write; ``exclude_loads`` are left out (they are being
-        rewritten).  Which labels exist and which are indexed is read from two
-        small logs, never from the target's files.
+        For the indexed key the values come from the key index (the base
+        table is indexed once, on first use); other keys scan the target.
+        ``exclude_loads`` are left out (they are being rewritten).
         """
-        excluded = set(exclude_loads)
+        excluded = sorted(set(exclude_loads))
         if key not in INDEXED_KEYS:
             return self.read(excluded).select(key).distinct()
         path = self._index_path(key)
-        indexed_log = f"{self.root}/_indexed_{key}"
-        have = self._logged(indexed_log)
-        missing_loads = sorted(self._logged(self.labels_path) - have - excluded)
-        pieces, done = [], []
-        if self.base_path and BASE_LABEL not in have:
-            pieces.append(self.spark.read.parquet(self.base_path).select(key)
-                          .withColumn(LOAD, F.lit(BASE_LABEL)))
-            done.append(BASE_LABEL)
-        if missing_loads:
-            pieces.append(self.loads(missing_loads).select(key, LOAD))
-            done.extend(missing_loads)
-        if pieces:
-            fresh = pieces[0]
-            for p in pieces[1:]:
-                fresh = fresh.unionByName(p)
-            replace_partitions(fresh.distinct(), path, [LOAD])
-            self._log(indexed_log, done)
-        dtype = dict(x.split(" ", 1) for x in DAILY_TARGET_DDL.split(", "))[key]
-        try:
-            index = self.spark.read.schema(f"{key} {dtype}, {LOAD} STRING").parquet(path)
-        except Exception:  # nothing loaded or indexed yet
-            return self.spark.createDataFrame([], f"{key} {dtype}")
+        schema = f"{key} {self._key_type(key)}, {LOAD} STRING"
+        if self.base_path and not self._exists(f"{path}/{LOAD}={BASE_LABEL}", schema):
+            base = self.spark.read.parquet(self.base_path).select(key).distinct()
+            replace_partitions(base.withColumn(LOAD, F.lit(BASE_LABEL)), path, [LOAD])
+        if not self._exists(path, schema):
+            return self.spark.createDataFrame([], f"{key} {self._key_type(key)}")
+        index = self.spark.read.schema(schema).parquet(path)
         if excluded:
-            index = index.where(~F.col(LOAD).isin(sorted(excluded)))
+            index = index.where(~F.col(LOAD).isin(excluded))
         return index.select(key)
 
-    def _logged(self, path: str) -> set:
-        """Labels recorded in a log (one small row per label and write)."""
-        try:
-            return {r[0] for r in self.spark.read.parquet(path).select(LOAD).distinct().collect()}
-        except Exception:  # log not written yet
-            return set()
+    @staticmethod
+    def _key_type(key: str) -> str:
+        return dict(x.split(" ", 1) for x in DAILY_TARGET_DDL.split(", "))[key]
 
-    def _log(self, path: str, labels: Iterable[str]) -> None:
-        rows = [(str(x),) for x in labels]
-        if rows:
-            append_table(self.spark.createDataFrame(rows, f"{LOAD} STRING")
-                         .withColumn("logged_at", F.current_timestamp()).coalesce(1), path)
+    def _exists(self, path: str, schema: str) -> bool:
+        """Whether a dataset exists at ``path``: a file listing, no Spark job."""
+        try:
+            self.spark.read.schema(schema).parquet(path)
+            return True
+        except Exception:  # path not found
+            return False
 
     # -- writing -----------------------------------------------------------
     def write_loads(self, rows: DataFrame, label_col: str | None = None, label: str | None = None,
                     labels: Iterable[str] | None = None) -> None:
         """Write rows as loads, one partition per label; rewrites those labels only.
 
-        With ``label_col``, ``labels`` names the labels the rows may carry.  The
-        labels are logged after the write commits.  A rewritten label that was
-        already indexed has its index entry rebuilt from the written files; new
-        labels are indexed when first looked up.
+        With ``label_col``, ``labels`` names the labels the rows may carry.
+        The key index entries of the written labels are then rebuilt from the
+        written files (reading only the key column).  A load that fails in
+        between is re-run under the same label, which excludes and rebuilds
+        its index entry.
         """
         if label is not None:
             rows = rows.withColumn(LOAD, F.lit(label))
         elif label_col is not None:
             rows = rows.withColumn(LOAD, F.col(label_col).cast("string"))
         replace_partitions(rows.select(*DAILY_TARGET_COLUMNS, LOAD), self.root, [LOAD])
-        written = {label} if label is not None else set(labels or [])
-        self._log(self.labels_path, written)
-        for key in INDEXED_KEYS:
-            stale = sorted(written & self._logged(f"{self.root}/_indexed_{key}"))
-            if stale:
-                replace_partitions(self.loads(stale).select(key, LOAD).distinct(),
+        written = sorted({label} if label is not None else set(labels or []))
+        if written:
+            for key in INDEXED_KEYS:
+                replace_partitions(self.loads(written).select(key, LOAD).distinct(),
                                    self._index_path(key), [LOAD])
 
     # -- progress ------------------------------------------------------------
