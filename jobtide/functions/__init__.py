@@ -1,0 +1 @@
+"""Column expressions: text rewriting, HTML stripping, JSON, conversions, calendar, fingerprints."""

@@ -1,0 +1 @@
+"""DataFrame operators: unnest, incremental anti joins, numbering, latest rows, phrases, similarity."""

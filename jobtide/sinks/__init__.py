@@ -1,0 +1 @@
+"""Writers: replace, append, per-partition replace, versioned switch, the daily target layout."""
