@@ -15,9 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by partition value before a partitioned write.
+
+    Without it every task writes a file for every partition value it holds
+    (tasks x values small files).  The ``rebalance`` hint lets adaptive
+    execution gather each value's rows into few files while splitting a value
+    that holds a large share of the rows.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the whole content of the Parquet table at ``path``."""
-    w = df.write.mode("overwrite")
+    w = rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -26,7 +37,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Add ``df``'s rows to the Parquet table at ``path``."""
-    w = df.write.mode("append")
+    w = rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -39,7 +50,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     Re-running with the same rows rewrites the same partitions, so the write
     is idempotent per partition.
     """
-    (df.write.mode("overwrite")
+    (rebalanced(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
