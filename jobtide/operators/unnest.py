@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 
 def length_or_zero(arr: Column) -> Column:
-    """Number of elements, 0 for a NULL array."""
-    return F.coalesce(F.size(arr), F.lit(0)).cast("bigint")
+    """Number of elements, 0 for a NULL array.
+
+    Tests for NULL explicitly: with ANSI mode off, ``size(NULL)`` is -1.
+    """
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 
 def fanout(arrays: Sequence[Column], outer: bool = False) -> Column:

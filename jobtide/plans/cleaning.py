@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.convert import failed, from_epoch_millis, try_decimal, try_long
 from jobtide.functions.text import contains_word, strip_html
+from jobtide.operators.unnest import length_or_zero
 from jobtide.plans.daily import DAILY_COLUMNS
 from jobtide.schemas import DAILY_TARGET_COLUMNS
 from jobtide.session import run_dir
@@ -110,7 +111,7 @@ def filter_location(spark: SparkSession, tables_dir: str, place: str = "dublin")
     """Landed lines with a location containing ``place`` (case ignored), with the match count."""
     lines = read_table(spark, tables_dir, "daily_postings")
     needle = place.lower()
-    matches = F.size(F.filter("locations", lambda x: F.lower(x["name"]).contains(needle)))
+    matches = length_or_zero(F.filter("locations", lambda x: F.lower(x["name"]).contains(needle)))
     return (lines.select("id", "run_date", "publication_date", matches.cast("int").alias("matches"))
             .where(F.col("matches") > 0))
 

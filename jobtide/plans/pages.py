@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.convert import try_iso_timestamp
+from jobtide.operators.unnest import length_or_zero
 from jobtide.plans.daily import catch_up
 from jobtide.schemas import DAILY_RECORD_DDL
 from jobtide.session import run_dir
@@ -44,7 +45,7 @@ def audit_pages(pages: DataFrame, strict: bool = False) -> DataFrame:
         problem = F.when((F.col("status") == 200) & F.col("valid_json") & missing,
                          F.raise_error(F.concat(F.lit("page or page_count missing in page "),
                                                 F.col("page_id").cast("string")))).otherwise(problem)
-    results = F.when(F.col("valid_json"), F.coalesce(F.size("results"), F.lit(0)))
+    results = F.when(F.col("valid_json"), length_or_zero(F.col("results")))
     return parsed.select(
         "page_id", "run_id", "valid_json", "page", "page_count",
         results.cast("int").alias("results"),

@@ -126,3 +126,18 @@ def test_merge_switches_version(spark, sf001):
     assert table.current_path() == second
     assert old.count() == stage.count()  # old version still readable
     assert spark.read.parquet(table_path(sf001, "job_stage")).count() == stage.count()
+
+
+def test_flattening_sizes_do_not_depend_on_ansi_mode(spark):
+    from jobtide.operators.unnest import fanout
+    lines = _lines(spark, [_line(1, D1, T9, None, ["Mid"], ["Cork"]), _line(2, D1, T9, ["A"], ["B"], ["C", "D"])])
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        sizes = sorted(r[0] for r in lines.select(
+            fanout([F.col("categories"), F.col("levels"), F.col("locations")])).collect())
+        outer = sorted(r[0] for r in lines.select(
+            fanout([F.col("categories"), F.col("levels"), F.col("locations")], outer=True)).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert sizes == [0, 2] and outer == [1, 2]
