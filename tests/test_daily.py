@@ -141,3 +141,26 @@ def test_flattening_sizes_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert sizes == [0, 2] and outer == [1, 2]
+
+
+def test_two_day_golden_case(spark):
+    """First load, then a second day keyed on the timestamp or on the job id."""
+    T10b = dt.datetime(2024, 11, 1, 10, 0)
+    day1 = _lines(spark, [
+        _line(1, D1, T9, ["Data", "IT"], ["Senior"], ["Dublin", "Remote"]),
+        _line(2, D1, T10b, [], ["Mid"], ["Cork"]),
+        _line(3, D1, T9, ["IT", "IT"], ["Mid"], ["Cork"], company=None),
+    ])
+    day2 = _lines(spark, [
+        _line(1, D2, T9, ["Data"], ["Senior"], ["Dublin"]),
+        _line(2, D2, T10b, ["Data"], ["Mid"], ["Cork"]),
+        _line(3, D2, dt.datetime(2024, 11, 2, 9, 0), ["IT"], ["Mid"], ["Cork"]),
+        _line(4, D2, T9, ["IT"], ["Mid"], ["Cork"]),
+        _line(5, D2, dt.datetime(2024, 10, 1, 9, 0), ["IT"], ["Mid"], ["Cork"]),
+    ])
+    for key, want in (("publication_date", {2, 3, 5}), ("job_id", {2, 4, 5})):
+        target = DailyTarget(spark, run_dir(spark, "test-golden"))
+        first = daily.load_new_rows(target, daily.flatten_daily(day1), key, "day1")
+        assert first.count() == 6
+        added = daily.load_new_rows(target, daily.flatten_daily(day2), key, "day2")
+        assert {r.job_id for r in added.collect()} == want
