@@ -71,3 +71,18 @@ def test_history_store_appends_only_new_versions(spark):
     full = Counter(rows_of_spark(r.change_history(lines)))
     assert stepped == full
     assert closed_before <= set(stepped)
+
+
+@pytest.mark.parametrize("job", [r.dashboard_counts, r.weekly_company_trend, r.late_postings,
+                                 r.rolling_7day_by_category, hr.cross_source_duplicates])
+def test_calendar_reports_ignore_the_session_zone(spark, job):
+    from tests.oracle import rows_of_spark
+    d = tables("sf0.01")
+    utc = Counter(rows_of_spark(job(spark, d)))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        other = Counter(rows_of_spark(job(spark, d)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert other == utc
