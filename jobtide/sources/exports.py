@@ -51,6 +51,43 @@ def renamed_type(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
+def with_rewrite_siblings(dtype: T.DataType, path: tuple = ()) -> tuple[T.DataType, list]:
+    """``dtype`` plus, beside every field whose name the rewrite changes, a
+    field under the rewritten name; and the (original, sibling) path pairs.
+
+    A record holding both names would make two equal keys after rewriting;
+    parsing with the siblings shows that without a second parse.
+    """
+    if not isinstance(dtype, T.StructType):
+        return dtype, []
+    fields, pairs = [], []
+    names = {f.name for f in dtype.fields}
+    for f in dtype.fields:
+        inner, inner_pairs = with_rewrite_siblings(f.dataType, path + (f.name,))
+        fields.append(T.StructField(f.name, inner, True))
+        pairs.extend(inner_pairs)
+        new = sanitize_name(f.name)
+        if new != f.name and new not in names:
+            fields.append(T.StructField(new, f.dataType, True))
+            pairs.append((path + (f.name,), path + (new,)))
+    return T.StructType(fields), pairs
+
+
+def _at(root, path: tuple):
+    c = root
+    for name in path:
+        c = c.getField(name)
+    return c
+
+
+def _project(c, dtype: T.DataType):
+    """``c`` reduced to the fields of ``dtype`` at every depth; NULL stays NULL."""
+    if not isinstance(dtype, T.StructType):
+        return c
+    return F.when(c.isNotNull(), F.struct(*[_project(c.getField(f.name), f.dataType).alias(f.name)
+                                            for f in dtype.fields]))
+
+
 def raw_schema() -> T.StructType:
     return T.StructType.fromDDL(HISTORIC_RAW_DDL)
 
@@ -96,12 +133,23 @@ def parse_landing(lines: DataFrame, rewrite_lines: bool = False) -> DataFrame:
     kept = lines.where(~is_blank(F.col("line")))
     ids = line_ids(kept)
     text = sanitize_text(F.col("line")) if rewrite_lines else F.col("line")
-    schema = renamed if rewrite_lines else raw
-    parsed = F.from_json(text, schema)
-    record = F.when(is_json_object(text), parsed if rewrite_lines else parsed.cast(renamed))
-    out = (kept.select("file_name", "line_no", ids.alias("id"),
+    base = kept.select("file_name", "line_no", ids.alias("id"),
                        export_year(F.col("file_name")).alias("export_year"),
-                       record.alias("r")))
+                       is_json_object(text).alias("__object"), text.alias("__text"))
+    if rewrite_lines:
+        out = base.select("*", F.when(F.col("__object"), F.from_json(F.col("__text"), renamed)).alias("r"))
+    else:
+        audited, pairs = with_rewrite_siblings(raw)
+        # parsed once into a column: the checks below refer to it several times
+        staged = base.select("*", F.from_json(F.col("__text"), audited).alias("__parsed"))
+        parsed = F.col("__parsed")
+        clash = F.lit(False)
+        for original, sibling in pairs:
+            clash = clash | (_at(parsed, original).isNotNull() & _at(parsed, sibling).isNotNull())
+        record = F.when(F.col("__object"), F.when(clash, F.raise_error(F.concat(
+            F.lit("field name collision after rewriting in line: "), F.substring(F.col("__text"), 1, 200))))
+            .otherwise(_project(parsed, raw).cast(renamed)))
+        out = staged.select("*", record.alias("r"))
     fields = [F.col(f"r.{sanitize_name(f.name)}").alias(f.name if f.name != "dateCreated" else "posted_date")
               for f in raw.fields]
     return out.select("file_name", "line_no", "id", *fields, "export_year")

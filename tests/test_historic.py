@@ -169,3 +169,12 @@ def test_inferred_load_reads_every_record(spark):
     parsed = out.where(F.col("_corrupt_record").isNull()).count() if "_corrupt_record" in out.columns \
         else out.count()
     assert parsed == len(records)
+
+
+def test_ingest_rejects_keys_that_collide_after_rewriting(spark):
+    # made-up record holding both '$date' and '_date'
+    line = '{"source":"x","dateCreated":{"$date":{"$numberLong":"1"},"_date":{"_numberLong":"2"}}}'
+    df = spark.createDataFrame([("postings-export-2020-10_ie.json", 1, line)],
+                               "file_name STRING, line_no BIGINT, line STRING")
+    with pytest.raises(Exception, match="collision"):
+        parse_landing(df).collect()
