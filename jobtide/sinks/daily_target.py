@@ -8,11 +8,16 @@ replaces its rows instead of adding them twice, and never touches other
 loads or the base table.  ``<root>/_progress`` records completed loads; Spark
 skips folders whose names start with '_' when reading the data.
 
+A label names one batch: re-running a label must re-run the same batch (as
+a retry does), since the rewrite replaces that label's rows.
+
 Incremental loads only need the set of keys the target holds.  Scanning the
 whole target's key column on every load grows with the target, so a key
 index is kept beside it for the publication timestamp, the default key:
-``<root>/_keys_<key>/load=<label>`` holds the distinct keys of each load
-(rebuilt with the load) and of the base table (built once, on first use).
+``<root>/_keys_<key>`` is an append-only table of (key, load) rows, added
+with each load (a re-run load appends the same keys again, and is filtered
+out while it is being rewritten), and ``<root>/_keys_<key>_base`` holds the
+base table's keys, built once on first use.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.schemas import DAILY_TARGET_COLUMNS, DAILY_TARGET_DDL
-from jobtide.sinks.files import append_table, replace_partitions
+from jobtide.sinks.files import append_table, replace_partitions, replace_table
 
 LOAD = "load"
 INDEXED_KEYS = ("publication_date",)
@@ -79,14 +84,23 @@ class DailyTarget:
             return self.read(excluded).select(key).distinct()
         path = self._index_path(key)
         schema = f"{key} {self._key_type(key)}, {LOAD} STRING"
-        if self.base_path and not self._exists(f"{path}/{LOAD}={BASE_LABEL}", schema):
-            base = self.spark.read.parquet(self.base_path).select(key).distinct()
-            replace_partitions(base.withColumn(LOAD, F.lit(BASE_LABEL)), path, [LOAD])
-        if not self._exists(path, schema):
+        base_path = f"{path}_base"
+        parts = []
+        if self.base_path:
+            if not self._exists(base_path, schema):
+                base = self.spark.read.parquet(self.base_path).select(key).distinct()
+                replace_table(base.withColumn(LOAD, F.lit(BASE_LABEL)), base_path)
+            parts.append(self.spark.read.schema(schema).parquet(base_path))
+        if self._exists(path, schema):
+            loads = self.spark.read.schema(schema).parquet(path)
+            if excluded:
+                loads = loads.where(~F.col(LOAD).isin(excluded))
+            parts.append(loads)
+        if not parts:
             return self.spark.createDataFrame([], f"{key} {self._key_type(key)}")
-        index = self.spark.read.schema(schema).parquet(path)
-        if excluded:
-            index = index.where(~F.col(LOAD).isin(excluded))
+        index = parts[0]
+        for p in parts[1:]:
+            index = index.unionByName(p)
         return index.select(key)
 
     @staticmethod
@@ -120,8 +134,10 @@ class DailyTarget:
         written = sorted({label} if label is not None else set(labels or []))
         if written:
             for key in INDEXED_KEYS:
-                replace_partitions(self.loads(written).select(key, LOAD).distinct(),
-                                   self._index_path(key), [LOAD])
+                # an append-only table, not partitioned by label: one small write
+                # per load; a rewritten label's old entries are identical keys
+                keys = self.loads(written).select(key, LOAD).distinct()
+                append_table(keys.coalesce(1), self._index_path(key))
 
     # -- progress ------------------------------------------------------------
     def completed(self) -> list[str]:
