@@ -164,3 +164,14 @@ def test_two_day_golden_case(spark):
         assert first.count() == 6
         added = daily.load_new_rows(target, daily.flatten_daily(day2), key, "day2")
         assert {r.job_id for r in added.collect()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("outer", [False, True])
+def test_flat_row_count_is_the_sum_of_length_products(spark, scale, outer):
+    from jobtide.operators.unnest import fanout
+    from tests.conftest import tables
+    lines = read_table(spark, tables(scale), "daily_postings")
+    expected = lines.select(F.sum(fanout([F.col("categories"), F.col("levels"), F.col("locations")],
+                                         outer=outer))).first()[0]
+    assert daily.flatten_daily(lines, outer=outer).count() == expected
