@@ -175,3 +175,14 @@ def test_flat_row_count_is_the_sum_of_length_products(spark, scale, outer):
     expected = lines.select(F.sum(fanout([F.col("categories"), F.col("levels"), F.col("locations")],
                                          outer=outer))).first()[0]
     assert daily.flatten_daily(lines, outer=outer).count() == expected
+
+
+def test_replay_in_chunks_equals_one_pass(spark, sf001):
+    from tests.oracle import rows_of_spark
+    lines = read_table(spark, sf001, "daily_postings")
+    one = DailyTarget(spark, run_dir(spark, "test-replay"), base_path=table_path(sf001, "job_stage"))
+    chunked = DailyTarget(spark, run_dir(spark, "test-replay"), base_path=table_path(sf001, "job_stage"))
+    a = rows_of_spark(daily.catch_up(one, lines))
+    b = rows_of_spark(daily.catch_up(chunked, lines, dates_per_job=40))
+    from collections import Counter
+    assert Counter(a) == Counter(b) and a

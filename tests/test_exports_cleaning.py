@@ -104,8 +104,9 @@ def _profile(value, prefix, out):
             _profile(v, f"{prefix}[]", out)
 
 
-def test_field_profile_matches_brute_force(spark):
-    d = tables("odd")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_field_profile_matches_brute_force(spark, scale):
+    d = tables(scale)
     got = {(r.export_year, r.path, r.kind): r.lines for r in exports.export_field_profile(spark, d).collect()}
     want = Counter()
     for r in read_table(spark, d, "export_lines").collect():

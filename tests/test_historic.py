@@ -159,9 +159,10 @@ def test_declared_load_matches_python_parse(spark, scale):
     assert Counter(map(actual, got)) == Counter(map(expected, lines))
 
 
-def test_inferred_load_reads_every_record(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_inferred_load_reads_every_record(spark, scale):
     from jobtide.sources.tables import read_table
-    d = tables("sf0.01")
+    d = tables(scale)
     out = historic.historic_inferred_load(spark, d)
     lines = read_table(spark, d, "export_lines").collect()
     records = [r for r in lines if _obj(r.line) is not None]

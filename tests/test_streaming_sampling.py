@@ -120,3 +120,22 @@ def test_near_duplicates_against_brute_force(spark):
     assert sum(p in got for p in high) >= 0.95 * len(high)
     for p, j in got.items():
         assert p in truth and abs(truth[p] - j) < 1e-9
+
+
+def test_top_k_jaccard_is_the_same_for_any_block_size(spark):
+    from jobtide.operators.similarity import top_k_jaccard
+    # made-up item sets, including ties, an empty overlap and a one-item set
+    rows = [(f"c{i:02d}", sorted({f"s{(i * 7 + j) % 11}" for j in range(1 + i % 4)})) for i in range(40)]
+    rows.append(("lonely", ["zzz"]))
+    df = spark.createDataFrame(rows, "entity STRING, items ARRAY<STRING>")
+    one = sorted(map(tuple, top_k_jaccard(df, "entity", "items", k=5, block_size=1024).collect()))
+    many = sorted(map(tuple, top_k_jaccard(df, "entity", "items", k=5, block_size=7).collect()))
+    assert one == many and one
+    # brute force
+    sets = {e: set(i) for e, i in rows}
+    want = []
+    for e, a in sets.items():
+        cands = sorted(((len(a & b) / len(a | b), o) for o, b in sets.items() if o != e and a & b),
+                       key=lambda t: (-t[0], t[1]))[:5]
+        want += [(e, r + 1, o, j) for r, (j, o) in enumerate(cands)]
+    assert [(e, r, o) for e, r, o, _ in one] == [(e, r, o) for e, r, o, _ in sorted(want)]
