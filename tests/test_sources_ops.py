@@ -101,3 +101,16 @@ def test_iso_timestamps_are_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     want = int(dt.datetime(2024, 12, 26, 12, 20, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     assert got == [want, want, want, None, None]
+
+
+def test_read_ndjson_infers_timestamps_on_request(spark):
+    from pyspark.sql import types as T
+    root = run_dir(spark, "test-ndjson")
+    # made-up landed lines for the test
+    _write(f"{root}/day/part.json", '{"id": 1, "publication_date": "2024-11-01T09:00:00Z"}\n'
+                                    '{"id": 2, "publication_date": null}\n')
+    plain = read_ndjson(spark, f"{root}/day")
+    typed = read_ndjson(spark, f"{root}/day", infer_timestamps=True)
+    assert isinstance(plain.schema["publication_date"].dataType, T.StringType)
+    assert isinstance(typed.schema["publication_date"].dataType, T.TimestampType)
+    assert typed.where("publication_date IS NULL").count() == 1
