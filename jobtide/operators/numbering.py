@@ -39,6 +39,12 @@ def prefix_offsets(df: DataFrame, order: Sequence[str], weight: str,
     ``order`` must identify rows uniquely; NULLs sort first.  Returns the
     order columns, the weight and ``out``.
     """
+    return prefix_offsets_and_total(df, order, weight, out, partitions)[0]
+
+
+def prefix_offsets_and_total(df: DataFrame, order: Sequence[str], weight: str,
+                             out: str = "offset", partitions: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`prefix_offsets` and the sum of all weights, from the same pass."""
     spark = df.sparkSession
     require_checkpoint_dir(spark)
     n = partitions or _partition_count(df)
@@ -58,9 +64,10 @@ def prefix_offsets(df: DataFrame, order: Sequence[str], weight: str,
          .orderBy(*[F.col(c).asc_nulls_first() for c in order])
          .rowsBetween(Window.unboundedPreceding, -1))
     # base_df has one row per partition: a broadcast of bounded size
-    return (keyed.join(F.broadcast(base_df), "__part")
-            .withColumn(out, F.col("__base") + F.coalesce(F.sum("__w").over(w), F.lit(0)))
-            .select(*order, F.col("__w").alias(weight), out))
+    offsets = (keyed.join(F.broadcast(base_df), "__part")
+               .withColumn(out, F.col("__base") + F.coalesce(F.sum("__w").over(w), F.lit(0)))
+               .select(*order, F.col("__w").alias(weight), out))
+    return offsets, running
 
 
 def with_row_number(df: DataFrame, order: Sequence[str], out: str = "id") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.convert import from_epoch_millis, to_long
-from jobtide.operators.numbering import prefix_offsets
+from jobtide.operators.numbering import prefix_offsets_and_total
 from jobtide.operators.unnest import fanout, length_or_zero, mixed_radix_index, unnest
 from jobtide.schemas import HISTORIC_TAG_LISTS, HISTORIC_TARGET_COLUMNS
 from jobtide.session import run_dir
@@ -61,9 +61,8 @@ def flatten_historic(landing: DataFrame, strict_time: bool = True) -> DataFrame:
     otherwise it becomes NULL.
     """
     sizes = expansion_sizes(landing)
-    total = sizes.agg(F.sum("rows")).first()[0] or 0
+    offsets, total = prefix_offsets_and_total(sizes, ["export_year", "id"], "rows", out="first_id")
     log.info("historic target will hold %d rows", total)
-    offsets = prefix_offsets(sizes, ["export_year", "id"], "rows", out="first_id")
     millis_text = F.col("posted_date._date._numberLong")
     millis = to_long(millis_text, "posted_date") if strict_time else millis_text.try_cast("bigint")
     wide = landing.select(
