@@ -295,7 +295,8 @@ def change_history(lines: DataFrame) -> DataFrame:
 
 class VersionStore:
     """Posting versions kept append-only at ``path``: later runs add new versions,
-    closed versions are never rewritten (valid_to is derived when reading)."""
+    closed versions are never rewritten (valid_to is derived when reading).
+    ``<path>_progress`` records the last run date processed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -308,15 +309,32 @@ class VersionStore:
             return None
 
     def update(self, lines: DataFrame) -> None:
-        """Add the versions that run dates after the last stored one start."""
+        """Add the versions that run dates after the last processed one start."""
         stored = self.versions()
         current = None
+        # resume after the later of the recorded run date and the newest stored
+        # version start: if a run stopped between its two writes, the dates it
+        # covered only repeat the current states and add nothing
+        marks = [self._last_processed()]
         if stored is not None:
-            last = stored.agg(F.max("valid_from")).first()[0]
-            lines = lines.where(F.col("run_date") > F.lit(last))
+            marks.append(stored.agg(F.max("valid_from")).first()[0])
             current = pick_one(stored, ["id"], [-F.col("version")], ["version", "state"])
-        added = new_versions(run_states(lines), current)
-        added.write.mode("append").parquet(self.path)
+        marks = [m for m in marks if m is not None]
+        if marks:
+            lines = lines.where(F.col("run_date") > F.lit(max(marks)))
+        states = run_states(lines)
+        newest = states.agg(F.max("run_date")).first()[0]
+        if newest is None:
+            return
+        new_versions(states, current).write.mode("append").parquet(self.path)
+        (self.spark.createDataFrame([(newest,)], "run_date DATE").coalesce(1)
+         .write.mode("append").parquet(f"{self.path}_progress"))
+
+    def _last_processed(self):
+        try:
+            return self.spark.read.parquet(f"{self.path}_progress").agg(F.max("run_date")).first()[0]
+        except Exception:  # nothing processed yet
+            return None
 
     def read(self) -> DataFrame:
         return history_view(self.versions())
