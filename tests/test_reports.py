@@ -86,3 +86,23 @@ def test_calendar_reports_ignore_the_session_zone(spark, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert other == utc
+
+
+def test_history_resumes_cleanly_after_a_stop_between_writes(spark):
+    from pyspark.sql import functions as F
+
+    from jobtide.session import run_dir
+    from tests.oracle import rows_of_spark
+    d = tables("sf0.01")
+    lines = read_table(spark, d, "daily_postings")
+    dates = sorted(x[0] for x in lines.select("run_date").distinct().collect())
+    store = r.VersionStore(spark, run_dir(spark, "test-history") + "/versions")
+    store.update(lines.where(F.col("run_date") <= dates[len(dates) // 2]))
+    # a run that appended its versions but stopped before recording progress
+    later = lines.where(F.col("run_date") <= dates[3 * len(dates) // 4])
+    current = r.pick_one(store.versions(), ["id"], [-F.col("version")], ["version", "state"])
+    last = store.versions().agg(F.max("valid_from")).first()[0]
+    r.new_versions(r.run_states(later.where(F.col("run_date") > F.lit(last))), current) \
+        .write.mode("append").parquet(store.path)
+    store.update(lines)
+    assert Counter(rows_of_spark(store.read())) == Counter(rows_of_spark(r.change_history(lines)))
