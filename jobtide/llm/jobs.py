@@ -11,11 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import benchmarks, host_rules, pieces, shards
+from jobtide.llm import (benchmarks, host_rules, lines, near_copies, pieces, private_data, quality, repeats,
+                         shards, urls)
 from jobtide.sources.tables import read_table
 
 SHARDS = 40
 
+# what is allowed or blocked by host and path, whatever the list of addresses says
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
+BLOCKED_HOST_TERMS = "adult|casino|porn|spam"
+
 
 def model_file() -> str:
     """The tokenizer model in the folder that the environment names."""
@@ -50,3 +56,51 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return host_rules.judged(docs, drop=("text",)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score; a fifth of the labels is held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = quality.scored(read_table(spark, tables_dir, "documents"),
+                            read_table(spark, tables_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of lines that earlier ones hold."""
+    return lines.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules and by the addresses seen on blocked hosts."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    host, path = urls.host_of(F.col("url")), urls.path_of(F.col("url"))
+    listed = pages.where(host.rlike(BLOCKED_HOST_TERMS)).select(urls.canonical(host, path))
+    return urls.judged_urls(pages, listed, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their three-word shingles."""
+    return near_copies.near_copies(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places, as kind:start:end."""
+    found = private_data.private_spans(read_table(spark, tables_dir, "documents"))
+    kinds = F.array(*[F.lit(k) for k in private_data.KINDS])
+
+    def listed(spans):
+        return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(
+            ":", F.get(kinds, s["kind"]), s["first"].cast("string"), s["last"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("usual", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
+              for i, k in enumerate(private_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("usual")), 256).alias("base_sha256"),
+                        listed(F.concat("usual", "added")).alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats strings of 100 bytes, and a digest of what is left."""
+    left = repeats.without_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
