@@ -5,6 +5,9 @@ and differ in few shingles, at most k.  So the shingles are dealt by hash over
 more than k / 2 parts: two similar sets differ by at most one shingle in some
 part.  Each part is cut in three, and every two of the three make a signature;
 one of them holds no difference.  So similar sets always share a signature.
+Some parts are spare, so that signatures without a shingle can be left out: as
+long as a set has no more parts with such signatures than there are spare ones,
+it shares a filled one with each similar set.
 
 Among the sets that share a signature, all are compared with one centre only,
 the best connected.  If one of two sets is not similar to the centre, the two
@@ -81,13 +84,19 @@ def signatures(shingle_set: np.ndarray, percent: int, sizes: list[tuple[int, int
         differing = 2 * sizes[b][1] * (100 - percent) // (100 + percent)
         if not differing:
             continue
-        parts = differing // 2 + 1
+        spare = differing // 12 + 1
+        parts = differing // 2 + 1 + spare
+        place = ((shingle_set >> np.uint64(20)) % np.uint64(3 * parts)).astype(np.int64)
         cells = np.zeros(3 * parts, dtype=np.uint64)
-        np.add.at(cells, ((shingle_set >> np.uint64(20)) % np.uint64(3 * parts)).astype(np.int64), mix(shingle_set))
+        np.add.at(cells, place, mix(shingle_set))
         thirds = cells.reshape(parts, 3)
+        counts = np.bincount(place, minlength=3 * parts).reshape(parts, 3)
+        filled = counts.sum(axis=1, keepdims=True) > counts
+        if np.count_nonzero(~filled.all(axis=1)) > spare:
+            filled[:] = True
         pairs = thirds.sum(axis=1, keepdims=True, dtype=np.uint64) - thirds
         names = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64(b << 32)
-        made.append(mix(mix(pairs) + mix(names)).ravel())
+        made.append(mix(mix(pairs) + mix(names))[filled])
     return np.concatenate(made) if made else np.empty(0, dtype=np.uint64)
 
 
@@ -103,7 +112,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     second = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(first, "a").join(second, "b")
-            .select("a", "b", (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
+            .select("a", "b", F.size("x").alias("size"), (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
                     F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differences")))
 
 
@@ -111,18 +120,21 @@ def _through_differences(spokes: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar though one of them, ``a``, is not similar to their centre ``b`` of ``spokes``.
 
     With r = (100 - percent) / (100 + percent), the two share more than
-    (1 - r) / 2 of the other's differences.  So they share one of its rarest,
-    once that many less one are left out.
+    (1 - r) / 2 of the other's differences.  They also share all of their own
+    differences but for (100 - percent) / percent of their size.  So they share
+    one of the rarest, once as many less one as they must share are left out.
     """
     missed = spokes.where("not similar").select("b").distinct()
     each = (spokes.join(missed, "b").select(
-        "a", "b", "similar", F.size("differences").alias("n"), F.explode("differences").alias("shingle")))
+        "a", "b", "similar", "size", F.size("differences").alias("n"), F.explode("differences").alias("shingle")))
     counts = each.groupBy("b", "shingle").agg(F.count("*").alias("uses"))
     ranked = each.join(counts, ["b", "shingle"]).withColumn(
         "rank", F.row_number().over(Window.partitionBy("a", "b").orderBy("uses", "shingle")))
     shared = F.floor(F.col("n") * percent / (100 + percent)) + 1  # (1 - r) / 2 is percent / (100 + percent)
-    rare = ranked.where(F.col("rank") <= F.col("n") - shared + 1).select("b", "shingle", F.col("a").alias("other"))
-    return (each.where("not similar").join(rare, ["b", "shingle"]).where("a != other")
+    free = F.floor(F.col("size") * (100 - percent) / percent) + 1
+    near = ranked.where(F.col("rank") <= free)
+    rare = near.where(F.col("rank") <= F.col("n") - shared + 1).select("b", "shingle", F.col("a").alias("other"))
+    return (near.where("not similar").join(rare, ["b", "shingle"]).where("a != other")
             .select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct())
 
 
