@@ -10,6 +10,7 @@ every element.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from jobtide.session import run_dir
 
 SLICE_ROWS = 256
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
@@ -77,15 +79,30 @@ def paired(values: Column, distance: int, combine: Callable[[Column, Column], Co
         F.slice(v, F.lit(1), n), F.slice(v, F.lit(1 + distance), n), lambda a, b: combine(a, b))))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query run in here as soon as it ends."""
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet in the shared work folder and read back.
 
     Later steps then read finished files instead of computing again, also
-    after an executor is lost.
+    after an executor is lost, and the shuffle files behind them can go.
     """
     spark: SparkSession = df.sparkSession
     path = run_dir(spark, label)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

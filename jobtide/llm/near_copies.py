@@ -20,6 +20,8 @@ members, and no link is lost.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,6 +32,7 @@ from jobtide.llm.components import components
 from jobtide.llm.frames import utf8, with_arrow_columns, written
 
 REMEMBERED = 500_000
+ROUNDS = 4  # signatures are joined by quarters, which takes a quarter of the disk
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,8 +111,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add to pairs ``a``, ``b`` whether they are ``similar`` and in which shingles they differ."""
-    first = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
+    first = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"))
+    second = sets.select(F.col("same").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(first, "a").join(second, "b")
             .select("a", "b", F.size("x").alias("size"), (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
@@ -158,31 +161,34 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     known = written(with_arrow_columns(texts, {"whole": "string"},
                                        "n_shingles bigint, same bigint, signatures array<bigint>", describe,
                                        drop=("whole",)), "near-signatures")
-    filled = known.where("n_shingles > 0")
-    first = filled.groupBy("same", "n_shingles").agg(F.min("doc").alias("first"))
-    copies = written(filled.select("doc", "same", "n_shingles").join(first, ["same", "n_shingles"])
-                     .select("doc", "first"), "near-copies")
-    ones = copies.where("doc = first").select("doc").distinct()
-    signed = filled.join(ones, "doc").select("doc", F.explode("signatures").alias("signature"))
-
-    shared = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"))
-    members = written(signed.join(shared.where("a != b").select("signature", "n"), "signature"), "near-members")
-    weight = members.groupBy("doc").agg(F.sum("n").alias("weight"))
-    ranked = members.join(weight, "doc")
-    centre = ranked.groupBy("signature").agg(F.max(F.struct("weight", "doc"))["doc"].alias("centre"))
-    pairs = (members.join(centre, "signature").where("doc != centre")
-             .select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct())
-
-    def read(wanted: DataFrame) -> DataFrame:
-        return with_arrow_columns(texts.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]), {"whole": "string"},
-                                  "shingles array<bigint>",
-                                  lambda t: [_lists([shingles(x or b"", words) for x in utf8(t)])], drop=("whole",))
-
-    sets = written(read(members.select("doc").distinct()), "near-sets")
+    # from here on a set of shingles stands for all documents that have it
+    first = written(known.where("n_shingles > 0").groupBy("same").agg(F.min("doc").alias("doc")), "near-sets-first")
+    signed = known.select("same", F.explode("signatures").alias("signature"))
+
+    def shared(part: int) -> DataFrame:
+        own = signed.where(F.pmod("signature", F.lit(ROUNDS)) == part)
+        several = own.groupBy("signature").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a != b")
+        return written(own.join(several.select("signature"), "signature").distinct(), "near-members")
+
+    members = reduce(DataFrame.unionByName, [shared(part) for part in range(ROUNDS)])
+    users = members.groupBy("signature").agg(F.count("*").alias("n"))
+    weight = members.join(users, "signature").groupBy("same").agg(F.sum("n").alias("weight"))
+    centre = (members.join(weight, "same").groupBy("signature")
+              .agg(F.max(F.struct("weight", "same"))["same"].alias("centre")))
+    pairs = (members.join(centre, "signature").where("same != centre")
+             .select(F.col("same").alias("a"), F.col("centre").alias("b")).distinct())
+
+    wanted = first.join(members.select("same").distinct(), "same")
+    sets = written(with_arrow_columns(
+        texts.join(wanted, "doc").dropDuplicates(["same"]), {"whole": "string"}, "shingles array<bigint>",
+        lambda t: [_lists([shingles(x or b"", words) for x in utf8(t)])], drop=("doc", "whole")), "near-sets")
     spokes = written(_compared(pairs, sets, percent), "near-spokes")
     others = _compared(_through_differences(spokes, percent), sets, percent)
     groups = components(spokes.unionByName(others).where("similar").select("a", "b"))
-    found = (copies.distinct().join(groups.select(F.col("a").alias("first"), F.col("b").alias("smallest")), "first", "left")
-             .select("doc", F.coalesce("smallest", "first").alias("group")))
-    return (known.select("doc", "n_shingles").join(found, "doc", "left")
-            .select(F.col("doc").alias(key), "n_shingles", F.coalesce("group", "doc").alias("component_id")))
+    placed = first.join(groups.withColumnRenamed("a", "same"), "same", "left").select(
+        "same", "doc", F.coalesce("b", "same").alias("group"))
+    smallest = placed.groupBy("group").agg(F.min("doc").alias("component_id"))
+    found = placed.join(smallest, "group").select("same", "component_id")
+    return (known.select("doc", "n_shingles", "same").join(found, "same", "left")
+            .select(F.col("doc").alias(key), "n_shingles",
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id")))
