@@ -9,6 +9,8 @@ windows of words around it with the windows of the benchmark items.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def run_hash(words: Column, start: Column, length: int) -> Column:
     return F.xxhash64(*[F.get(words, start + k) for k in range(length)])
 
 
+def all_runs(length: int) -> Callable[[Column], Column]:
+    """Of words, every run of ``length``: where it starts and its hash."""
+    def runs(words: Column) -> Column:
+        return F.when(F.size(words) >= length, F.transform(
+            F.sequence(F.lit(0), F.size(words) - length),
+            lambda i: F.struct(i.alias("start"), run_hash(words, i, length).alias("window"))))
+    return runs
+
+
 def fingerprints(words: Column) -> Column:
     """The smallest gram of each window, as hash and place in one number; none if too short."""
     two = paired(F.transform(words, lambda w: F.xxhash64(w)), 1, F.xxhash64)
@@ -78,9 +89,7 @@ def overlaps(docs: DataFrame, marks: DataFrame, items: DataFrame, key: str = "do
     # items shorter than a window leave no fingerprints; their whole run of words is looked up
     short = cut.where(F.size("w").between(1, WINDOW - 1))
     for (n,) in short.select(F.size("w")).distinct().collect():
-        runs = bind(words_of(F.col("__text")), lambda w, n=n: F.when(F.size(w) >= n, F.transform(
-            F.sequence(F.lit(0), F.size(w) - n),
-            lambda i: F.struct(i.alias("start"), run_hash(w, i, n).alias("window")))))
+        runs = bind(words_of(F.col("__text")), all_runs(n))
         near = near.unionByName(own.select("__key", "__hash", F.explode(runs).alias("x"))
                                 .select("__key", "__hash", "x.*", F.lit(n).alias("length")))
         windows = windows.unionByName(short.where(F.size("w") == n).select(
