@@ -93,8 +93,8 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(CLEANUP, before)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet in the shared work folder and read back.
+def written(df: DataFrame, label: str, *more: DataFrame) -> DataFrame:
+    """``df``, and ``more`` rows if any, written as Parquet in the shared work folder and read back.
 
     Later steps then read finished files instead of computing again, also
     after an executor is lost, and the shuffle files behind them can go.
@@ -102,10 +102,23 @@ def written(df: DataFrame, label: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = run_dir(spark, label)
     with shuffles_removed(spark):
-        df.write.parquet(path)
+        for part in (df, *more):
+            part.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``written``, but the files go at the end; nothing that reads them may be left to run."""
+    spark: SparkSession = df.sparkSession
+    path = run_dir(spark, label)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it was."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

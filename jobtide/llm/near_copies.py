@@ -20,8 +20,6 @@ members, and no link is lost.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -168,9 +166,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     def shared(part: int) -> DataFrame:
         own = signed.where(F.pmod("signature", F.lit(ROUNDS)) == part)
         several = own.groupBy("signature").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a != b")
-        return written(own.join(several.select("signature"), "signature").distinct(), "near-members")
+        return own.join(several.select("signature"), "signature").distinct()
 
-    members = reduce(DataFrame.unionByName, [shared(part) for part in range(ROUNDS)])
+    members = written(shared(0), "near-members", *map(shared, range(1, ROUNDS)))
     users = members.groupBy("signature").agg(F.count("*").alias("n"))
     weight = members.join(users, "signature").groupBy("same").agg(F.sum("n").alias("weight"))
     centre = (members.join(weight, "same").groupBy("signature")
@@ -184,7 +182,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
         lambda t: [_lists([shingles(x or b"", words) for x in utf8(t)])], drop=("doc", "whole")), "near-sets")
     spokes = written(_compared(pairs, sets, percent), "near-spokes")
     others = _compared(_through_differences(spokes, percent), sets, percent)
-    groups = components(spokes.unionByName(others).where("similar").select("a", "b"))
+    groups = components(written(spokes.unionByName(others).where("similar").select("a", "b"), "near-links"))
     placed = first.join(groups.withColumnRenamed("a", "same"), "same", "left").select(
         "same", "doc", F.coalesce("b", "same").alias("group"))
     smallest = placed.groupBy("group").agg(F.min("doc").alias("component_id"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.frames import utf8, with_arrow_columns, written
+from jobtide.llm.frames import passing, utf8, with_arrow_columns, written
 
 GRAM = 44
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -93,11 +93,11 @@ def repeated_starts(docs: DataFrame, key: str, text: str, length: int) -> DataFr
     """Per document with repeats: ``doc`` and ``spans``, the starts of strings that also start earlier."""
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("whole"))
     ddl = "runs array<struct<anchor: bigint, bytes: bigint, first: int, last: int>>"
-    found = written(with_arrow_columns(
-        texts, {"whole": "string"}, ddl, lambda t: [_structs([runs(x or b"", length) for x in utf8(t)], RUN)],
-        drop=("whole",)).select("doc", F.inline("runs")), "string-runs")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = written(found.join(again, "anchor"), "shared-runs")
+    cut = with_arrow_columns(texts, {"whole": "string"}, ddl,
+                             lambda t: [_structs([runs(x or b"", length) for x in utf8(t)], RUN)], drop=("whole",))
+    with passing(cut.select("doc", F.inline("runs")), "string-runs") as found:
+        again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        shared = written(found.join(again, "anchor"), "shared-runs")
     at = F.struct("doc", "first")
     origins = written(shared.groupBy("anchor", "bytes").agg(F.min(F.struct("doc", "first", "last")).alias("origin"),
                                                             F.count("*").alias("n")), "run-origins")
@@ -115,14 +115,14 @@ def repeated_starts(docs: DataFrame, key: str, text: str, length: int) -> DataFr
             rows.append((string_hashes(t, (length,))[0][starts].view(np.int64), starts.astype(np.int32)))
         return [_structs(rows, pa.struct([("string", pa.int64()), ("first", pa.int32())]))]
 
-    single = written(with_arrow_columns(
+    edges = with_arrow_columns(
         texts.join(open_runs, "doc"), {"whole": "string", "spans": "array<struct<first: int, last: int>>"},
         "strings array<struct<string: bigint, first: int>>", strings, drop=("whole", "spans"))
-        .select("doc", F.inline("strings")), "edge-strings")
-    earliest = (single.groupBy("string").agg(F.min(at).alias("origin"), F.count("*").alias("n"))
-                .where("n > 1").select("string", "origin"))
-    later = (single.join(earliest, "string").where(at > F.col("origin"))
-             .select("doc", "first", F.col("first").alias("last")))
+    with passing(edges.select("doc", F.inline("strings")), "edge-strings") as single:
+        earliest = (single.groupBy("string").agg(F.min(at).alias("origin"), F.count("*").alias("n"))
+                    .where("n > 1").select("string", "origin"))
+        later = written(single.join(earliest, "string").where(at > F.col("origin"))
+                        .select("doc", "first", F.col("first").alias("last")), "later-strings")
     return settled.unionByName(later).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
