@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from jobtide.llm.frames import utf8, with_arrow_columns, written
+from jobtide.llm.frames import passing, utf8, with_arrow_columns, written
 
 STRETCH = "array<struct<first: int, last: int, fingerprint: bigint, stretch: bigint>>"
 
@@ -58,17 +58,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = with_arrow_columns(docs.select(F.col(key).alias("doc"), F.col(text).alias("whole")), {"whole": "string"},
                                f"runs {STRETCH}", lambda texts: [[stretches(t or b"", min_words) for t in utf8(texts)]],
                                drop=("whole",))
-    marks = written(found.select("doc", F.inline("runs")), "line-marks")
     place = F.struct("doc", "first", "last")
-    recurring = (marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-                 .where(F.col("a") != F.col("b")).select("fingerprint"))
-    matched = marks.join(recurring, "fingerprint")
-    earliest = (matched.groupBy("stretch").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-                .where(F.col("a") != F.col("b")).select("stretch", F.col("a").alias("origin")))
-    later = matched.join(earliest, "stretch").where(
-        (F.col("doc") > F.col("origin.doc"))
-        | ((F.col("doc") == F.col("origin.doc")) & (F.col("first") > F.col("origin.last"))))
-    return later.groupBy(F.col("doc").alias(key)).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    with passing(found.select("doc", F.inline("runs")), "line-marks") as marks:
+        recurring = (marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                     .where(F.col("a") != F.col("b")).select("fingerprint"))
+        matched = marks.join(recurring, "fingerprint")
+        earliest = (matched.groupBy("stretch").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                    .where(F.col("a") != F.col("b")).select("stretch", F.col("a").alias("origin")))
+        later = matched.join(earliest, "stretch").where(
+            (F.col("doc") > F.col("origin.doc"))
+            | ((F.col("doc") == F.col("origin.doc")) & (F.col("first") > F.col("origin.last"))))
+        return written(later.groupBy(F.col("doc").alias(key))
+                       .agg(F.collect_set(F.struct("first", "last")).alias("spans")), "line-spans")
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from jobtide.llm.components import components
-from jobtide.llm.frames import utf8, with_arrow_columns, written
+from jobtide.llm.frames import passing, utf8, with_arrow_columns, written
 
 REMEMBERED = 500_000
-ROUNDS = 4  # signatures are joined by quarters, which takes a quarter of the disk
+ROUNDS = 8  # signatures are joined in so many parts, which takes as much less disk at a time
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,13 +108,17 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add to pairs ``a``, ``b`` whether they are ``similar`` and in which shingles they differ."""
+    """Add to pairs ``a``, ``b`` whether they are ``similar`` and in which shingles they differ.
+
+    Half of a shingle's hash is enough there: a chance match only adds a pair to compare.
+    """
     first = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("same").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(first, "a").join(second, "b")
             .select("a", "b", F.size("x").alias("size"), (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
-                    F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differences")))
+                    F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differences"))
+            .withColumn("differences", F.transform("differences", lambda d: F.shiftright(d, 32).cast("int"))))
 
 
 def _through_differences(spokes: DataFrame, percent: int) -> DataFrame:
@@ -156,19 +160,20 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
                 _lists([signatures(s, percent, sizes) for s in sets])]
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("whole"))
-    known = written(with_arrow_columns(texts, {"whole": "string"},
-                                       "n_shingles bigint, same bigint, signatures array<bigint>", describe,
-                                       drop=("whole",)), "near-signatures")
-    # from here on a set of shingles stands for all documents that have it
-    first = written(known.where("n_shingles > 0").groupBy("same").agg(F.min("doc").alias("doc")), "near-sets-first")
-    signed = known.select("same", F.explode("signatures").alias("signature"))
-
-    def shared(part: int) -> DataFrame:
-        own = signed.where(F.pmod("signature", F.lit(ROUNDS)) == part)
-        several = own.groupBy("signature").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a != b")
-        return own.join(several.select("signature"), "signature").distinct()
-
-    members = written(shared(0), "near-members", *map(shared, range(1, ROUNDS)))
+    described = with_arrow_columns(texts, {"whole": "string"},
+                                   "n_shingles bigint, same bigint, signatures array<bigint>", describe, drop=("whole",))
+    with passing(described, "near-signatures") as table:
+        known = written(table.drop("signatures"), "near-sizes")
+        # from here on a set of shingles stands for all documents that have it
+        signed = table.select("same", F.explode("signatures").alias("signature"))
+
+        def shared(part: int) -> DataFrame:
+            own = signed.where(F.pmod("signature", F.lit(ROUNDS)) == part)
+            several = own.groupBy("signature").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a != b")
+            return own.join(several.select("signature"), "signature").distinct()
+
+        members = written(shared(0), "near-members", *map(shared, range(1, ROUNDS)))
+    first = written(known.where("n_shingles > 0").groupBy("same").agg(F.min("doc").alias("doc")), "near-firsts")
     users = members.groupBy("signature").agg(F.count("*").alias("n"))
     weight = members.join(users, "signature").groupBy("same").agg(F.sum("n").alias("weight"))
     centre = (members.join(weight, "same").groupBy("signature")
