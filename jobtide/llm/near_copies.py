@@ -12,8 +12,9 @@ it shares a filled one with each similar set.
 Among the sets that share a signature, all are compared with one centre only,
 the best connected.  If one of two sets is not similar to the centre, the two
 can be similar only if they differ from the centre in the same shingles, and in
-at least half of the other's differences.  So the rarer half of every set's
-differences from the centre is joined with those of the sets that missed it.
+about half of the other's differences.  So the first half of every set's
+differences from the centre, edits first, is joined with those of the sets that
+missed it.
 A large group of near copies thus costs about as many comparisons as it has
 members, and no link is lost.
 """
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -108,17 +109,21 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add to pairs ``a``, ``b`` whether they are ``similar`` and in which shingles they differ.
+    """Add to pairs ``a``, ``b`` whether they are ``similar``, and the first of their differences.
 
-    Half of a shingle's hash is enough there: a chance match only adds a pair to compare.
+    Shingles that ``b`` lacks come first, as edits are rarer than what they
+    replace.  ``n`` counts all differences.  Half of a shingle's hash is enough
+    in the list: a chance match only adds a pair to compare.
     """
     first = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("same").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
+    free = F.floor(F.size("x") * (100 - percent) / percent).cast("int") + 1
+    listed = F.slice(F.concat(F.sort_array(F.array_except("x", "y")), F.sort_array(F.array_except("y", "x"))), F.lit(1), free)
     return (pairs.join(first, "a").join(second, "b")
-            .select("a", "b", F.size("x").alias("size"), (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
-                    F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differences"))
-            .withColumn("differences", F.transform("differences", lambda d: F.shiftright(d, 32).cast("int"))))
+            .select("a", "b", (F.size("x") + F.size("y") - 2 * common).alias("n"),
+                    (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
+                    F.transform(listed, lambda d: F.shiftright(d, 32).cast("int")).alias("differences")))
 
 
 def _through_differences(spokes: DataFrame, percent: int) -> DataFrame:
@@ -126,20 +131,15 @@ def _through_differences(spokes: DataFrame, percent: int) -> DataFrame:
 
     With r = (100 - percent) / (100 + percent), the two share more than
     (1 - r) / 2 of the other's differences.  They also share all of their own
-    differences but for (100 - percent) / percent of their size.  So they share
-    one of the rarest, once as many less one as they must share are left out.
+    differences but for (100 - percent) / percent of their size.  So, in one
+    order for all, they share one of the first differences, once as many less
+    one as they must share are left out at the end.
     """
     missed = spokes.where("not similar").select("b").distinct()
-    each = (spokes.join(missed, "b").select(
-        "a", "b", "similar", "size", F.size("differences").alias("n"), F.explode("differences").alias("shingle")))
-    counts = each.groupBy("b", "shingle").agg(F.count("*").alias("uses"))
-    ranked = each.join(counts, ["b", "shingle"]).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("a", "b").orderBy("uses", "shingle")))
+    each = spokes.join(missed, "b").select("a", "b", "similar", "n", F.posexplode("differences").alias("place", "shingle"))
     shared = F.floor(F.col("n") * percent / (100 + percent)) + 1  # (1 - r) / 2 is percent / (100 + percent)
-    free = F.floor(F.col("size") * (100 - percent) / percent) + 1
-    near = ranked.where(F.col("rank") <= free)
-    rare = near.where(F.col("rank") <= F.col("n") - shared + 1).select("b", "shingle", F.col("a").alias("other"))
-    return (near.where("not similar").join(rare, ["b", "shingle"]).where("a != other")
+    early = each.where(F.col("place") <= F.col("n") - shared).select("b", "shingle", F.col("a").alias("other"))
+    return (each.where("not similar").join(early, ["b", "shingle"]).where("a != other")
             .select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct())
 
 
