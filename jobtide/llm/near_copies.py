@@ -112,7 +112,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add to pairs ``a``, ``b`` whether they are ``similar``, and the first of their differences.
 
     Shingles that ``b`` lacks come first, as edits are rarer than what they
-    replace.  ``n`` counts all differences.  Half of a shingle's hash is enough
+    replace.  ``n`` counts all differences, and ``shorter`` is by how many shingles
+    ``a`` has fewer.  Half of a shingle's hash is enough
     in the list: a chance match only adds a pair to compare.
     """
     first = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"))
@@ -122,6 +123,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     listed = F.slice(F.concat(F.sort_array(F.array_except("x", "y")), F.sort_array(F.array_except("y", "x"))), F.lit(1), free)
     return (pairs.join(first, "a").join(second, "b")
             .select("a", "b", (F.size("x") + F.size("y") - 2 * common).alias("n"),
+                    (F.size("y") - F.size("x")).alias("shorter"),
                     (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
                     F.transform(listed, lambda d: F.shiftright(d, 32).cast("int")).alias("differences")))
 
@@ -129,15 +131,15 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _through_differences(spokes: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar though one of them, ``a``, is not similar to their centre ``b`` of ``spokes``.
 
-    With r = (100 - percent) / (100 + percent), the two share more than
-    (1 - r) / 2 of the other's differences.  They also share all of their own
+    With r = (100 - percent) / (100 + percent), they share more than half of the
+    sum of the other's differences and r times what it is shorter than the centre.  They also share all of their own
     differences but for (100 - percent) / percent of their size.  So, in one
     order for all, they share one of the first differences, once as many less
     one as they must share are left out at the end.
     """
     missed = spokes.where("not similar").select("b").distinct()
-    each = spokes.join(missed, "b").select("a", "b", "similar", "n", F.posexplode("differences").alias("place", "shingle"))
-    shared = F.floor(F.col("n") * percent / (100 + percent)) + 1  # (1 - r) / 2 is percent / (100 + percent)
+    each = spokes.join(missed, "b").select("a", "b", "similar", "n", "shorter", F.posexplode("differences").alias("place", "shingle"))
+    shared = F.floor(((100 + percent) * F.col("n") + (100 - percent) * F.col("shorter")) / (2 * (100 + percent))) + 1
     early = each.where(F.col("place") <= F.col("n") - shared).select("b", "shingle", F.col("a").alias("other"))
     return (each.where("not similar").join(early, ["b", "shingle"]).where("a != other")
             .select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct())
