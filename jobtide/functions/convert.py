@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 
+# Timestamps are counted in 64-bit microseconds.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def try_long(c: Column) -> Column:
     """64-bit integer from text; NULL when the text is not an integer."""
     return c.try_cast("bigint")
@@ -29,8 +33,8 @@ def to_long(c: Column, what: str = "value") -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """Timestamp (an instant) from milliseconds since 1970-01-01 UTC."""
-    return F.timestamp_millis(millis)
+    """Timestamp (an instant) from milliseconds since 1970-01-01 UTC; NULL out of range."""
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def try_decimal(c: Column) -> Column:
@@ -43,6 +47,7 @@ def failed(source: Column, converted: Column) -> Column:
     return source.isNotNull() & converted.isNull()
 
 
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
@@ -53,7 +58,9 @@ def try_iso_timestamp(c: Column) -> Column:
     result does not depend on the session time zone.
     """
     text = F.trim(c)
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = (F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
+             .when(text.rlike(_HAS_ZONE), text)
+             .otherwise(F.concat(text, F.lit("Z"))))
     return F.try_to_timestamp(zoned)
 
 

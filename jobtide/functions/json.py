@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A '$' or '-' (or a '__' pair) that sits inside an object key: what follows it
-# up to the closing quote of the current string is followed by a colon.  Value
-# strings are never followed by a colon in valid JSON, and characters outside
-# strings cannot reach a quote-colon pair, so only key characters match.
-# Possessive quantifiers: the scan to the closing quote never backtracks, and
-# Java's matcher does not recurse once per character of a long value.
-_IN_KEY = r'(?=(?:[^"\\]++|\\.)*+"\s*:)'
+# One string with the colon that makes it a key, or the text up to the next
+# string.  Possessive quantifiers: no character is looked at twice.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*:)?|[^"]++'
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of line"
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text is one JSON object (not an array, scalar, or damage)."""
-    return F.json_object_keys(c).isNotNull() & c.rlike(r"\}\s*$")
+    """True when the text is one JSON object (not an array, scalar, or damage).
+
+    Numbers of over 1000 digits count as damage: Spark's JSON reader refuses them.
+    """
+    # parsed as the first element of an array with a closing mark behind it, so
+    # that a second value or anything left over after the object shows
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit(f', "{_END}"]')), "array<string>", _STRICT)
+    whole = (F.size(listed) == 2) & (F.try_element_at(listed, F.lit(2)) == _END)
+    return F.coalesce(c.rlike(r"^\s*\{") & c.rlike(r"\}\s*$") & whole, F.lit(False))
 
 
 def is_blank(c: Column) -> Column:
@@ -30,8 +36,10 @@ def rewrite_json_keys(c: Column) -> Column:
     Each '$' and '-' in a key becomes '_', then one left-to-right pass turns
     '__' into '_'.  The input must be valid JSON.
     """
-    out = F.regexp_replace(c, r"[$\-]" + _IN_KEY, "_")
-    return F.regexp_replace(out, "__" + _IN_KEY, "_")
+    def rewritten(token: Column) -> Column:
+        is_key = token.startswith('"') & token.endswith(":")
+        return F.when(is_key, F.replace(F.translate(token, "$-", "__"), F.lit("__"), F.lit("_"))).otherwise(token)
+    return F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_TOKEN), F.lit(0)), rewritten), "")
 
 
 def check_unique_keys(original: Column, rewritten: Column) -> Column:

@@ -9,15 +9,16 @@ alternate - and joined on an equality key:
 * a phrase is split into a *core* (from its first to its last letter/digit
   run, separators included) plus a symbol prefix and suffix, e.g. '.net' is
   prefix '.', core 'net'; 'c#' is core 'c', suffix '#';
-* every text yields its windows of 1..K consecutive letter/digit runs (with
-  the separators between them), K being the most runs in any phrase core;
-* the windows are equi-joined with the cores, then the prefix must end the
-  piece before the window and the suffix start the piece after it, leaving
-  a non-letter/digit (or the text's edge) around the occurrence.
-
-Everything is built-in expressions plus one equi-join, whose vocabulary side
-Spark may broadcast when it is small at run time.  Phrases without any letter
-or digit cannot be matched this way and are rejected.
+* every letter/digit run of a text that begins some phrase core is found by an
+  equality join, and the runs after it are compared with the rest of the core;
+* then the prefix must end the piece before the core and the suffix start the
+  piece after it, leaving a non-letter/digit (or the text's edge) around them.
+
+A phrase of symbols only, such as '++', lies within one piece of symbols.  Such
+pieces are cut into their substrings, which are joined with the phrases.
+
+Everything is built-in expressions plus equality joins, whose vocabulary side
+Spark broadcasts when it is small at run time.
 """
 
 from __future__ import annotations
@@ -25,16 +26,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.spread import spread
-
 _ALNUM = r"\p{L}\p{N}"
 _BOUNDARY = rf"(?<=[{_ALNUM}])(?=[^{_ALNUM}])|(?<=[^{_ALNUM}])(?=[{_ALNUM}])"
 _IS_WORD = rf"^[{_ALNUM}]"
 
-# Most distinct first words of phrase cores kept as an in-plan set to skip
-# window starts that cannot match; above it every word starts a window.
-MAX_START_WORDS = 100_000
-
 
 def pieces(c):
     """Alternating runs of letters/digits and of other characters."""
@@ -65,51 +60,55 @@ def phrase_occurrences(texts: DataFrame, keys: list[str], text: str,
     Both sides are compared as given; lower-case them first to ignore case.
     """
     parts = phrase_parts(phrases, phrase)
-    stats = parts.agg(F.max("words").alias("most"),
-                      F.min_by("phrase", "words").alias("fewest_phrase"),
-                      F.min("words").alias("fewest"),
-                      F.count_distinct(F.try_element_at(pieces(F.col("core")), F.lit(1))).alias("starts")).first()
-    if stats["fewest"] == 0:
-        raise ValueError(f"phrase without letters or digits cannot be matched: {stats['fewest_phrase']!r}")
-    max_words = stats["most"] or 0
-    if max_words == 0:
-        return texts.select(*keys, F.lit(None).cast("string").alias(phrase)).limit(0)
-
-    t = (spread(texts.select(*keys, text), *keys)
-         .select(*keys, pieces(F.col(text)).alias("__p")).where(F.col("__p").isNotNull()))
-    n = F.size("__p")
-
-    def windows(i):
-        # windows starting at piece i (a letter/digit run) with k = 1..max_words runs
-        return F.transform(
-            F.filter(F.sequence(F.lit(1), F.lit(max_words)), lambda k: i + 2 * k - 2 <= n),
-            lambda k: F.struct(
-                F.array_join(F.slice("__p", i, 2 * k - 1), "").alias("core"),
-                F.when(i > 1, F.element_at("__p", i - 1)).alias("before"),
-                (i == 2).alias("before_is_edge"),
-                F.when(i + 2 * k - 1 <= n, F.element_at("__p", i + 2 * k - 1)).alias("after"),
-                (i + 2 * k - 1 == n).alias("after_is_edge")))
-
-    if stats["starts"] <= MAX_START_WORDS:
-        # a window can only match where a phrase core's first word stands: a
-        # hash-set test per piece skips building every other window (the list
-        # is bounded above, so it is safe to keep in the plan)
-        first_words = [r[0] for r in parts.select(F.try_element_at(pieces(F.col("core")), F.lit(1)))
-                       .distinct().collect() if r[0] is not None]
-        starts = F.filter(F.sequence(F.lit(1), n),
-                          lambda i: F.element_at(F.col("__p"), i).isin(first_words))
-    else:
-        starts = F.filter(F.sequence(F.lit(1), n), lambda i: F.element_at(F.col("__p"), i).rlike(_IS_WORD))
-    # windows go straight into the join: with a small vocabulary Spark
-    # broadcasts it and the windows are never shuffled
-    cand = (t.select(*keys, F.explode(F.flatten(F.transform(starts, windows))).alias("w"))
-            .select(*keys, "w.*"))
-    joined = cand.join(parts, "core")
+    most, longest = parts.agg(F.coalesce(F.max("words"), F.lit(0)),
+                              F.coalesce(F.max(F.when(F.col("words") == 0, F.length("phrase"))), F.lit(0))).first()
+    t = texts.select(*keys, pieces(F.col(text)).alias("__p")).where(F.col("__p").isNotNull())
+    found = (_with_words(t, keys, parts.where("words > 0"), most)
+             .unionByName(_of_symbols(t, keys, parts.where("words = 0"), longest)))
+    return found.select(*keys, F.col("phrase").alias(phrase)).distinct()
+
+
+def _positions(first, last, step: int = 1):
+    return F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+
+
+def _first_word(t_pieces):
+    """Where the first letter/digit run stands; runs and symbols alternate from there."""
+    return F.when(F.element_at(t_pieces, 1).rlike(_IS_WORD), F.lit(1)).otherwise(F.lit(2))
+
+
+def _with_words(t: DataFrame, keys: list[str], parts: DataFrame, most: int) -> DataFrame:
+    """(keys..., phrase) for phrases with letters or digits; cores have up to ``most`` runs."""
+    p, n = F.col("__p"), F.size("__p")
+    starts = F.transform(_positions(_first_word(p), n, 2), lambda i: F.struct(
+        F.element_at(p, i).alias("first"),
+        F.when(i > 1, F.get(p, i - 2)).alias("before"),
+        (i == 2).alias("before_is_edge"),
+        F.slice(p, i, F.lit(max(2 * most, 1))).alias("span"),
+        (n - i + 1).alias("left")))
+    cores = parts.withColumn("first", F.element_at(pieces(F.col("core")), 1))
+    after = F.get("span", 2 * F.col("words") - 1)
     prefix_ok = (F.col("prefix") == "") | (
         F.col("before").endswith(F.col("prefix"))
         & ((F.length("before") > F.length("prefix")) | F.col("before_is_edge")))
     suffix_ok = (F.col("suffix") == "") | (
-        F.col("after").startswith(F.col("suffix"))
-        & ((F.length("after") > F.length("suffix")) | F.col("after_is_edge")))
-    return (joined.where(prefix_ok & suffix_ok)
-            .select(*keys, F.col("phrase").alias(phrase)).distinct())
+        after.startswith(F.col("suffix"))
+        & ((F.length(after) > F.length("suffix")) | (F.col("left") == 2 * F.col("words"))))
+    same = F.array_join(F.slice("span", F.lit(1), 2 * F.col("words") - 1), "") == F.col("core")
+    return (t.select(*keys, F.explode(starts).alias("w")).select(*keys, "w.*")
+            .join(cores, "first").where(same & prefix_ok & suffix_ok).select(*keys, "phrase"))
+
+
+def _of_symbols(t: DataFrame, keys: list[str], parts: DataFrame, longest: int) -> DataFrame:
+    """(keys..., phrase) for phrases of symbols only, of up to ``longest`` characters."""
+    p, n = F.col("__p"), F.size("__p")
+    # the character next to a letter or digit can't belong to an occurrence
+    inner = F.transform(_positions(F.lit(3) - _first_word(p), n, 2), lambda i: F.substring(
+        F.element_at(p, i), F.when(i > 1, 2).otherwise(1),
+        F.length(F.element_at(p, i)) - (i > 1).cast("int") - (i < n).cast("int")))
+    runs = (t.select(*keys, F.explode(F.array_distinct(inner)).alias("run")).where(F.length("run") > 0))
+    cuts = F.flatten(F.transform(_positions(F.lit(1), F.length("run")), lambda i: F.transform(
+        _positions(F.lit(1), F.least(F.lit(longest), F.length("run") - i + 1)),
+        lambda k: F.substring(F.col("run"), i, k))))
+    return (runs.select(*keys, F.explode(F.array_distinct(cuts)).alias("phrase"))
+            .join(parts.select("phrase"), "phrase").select(*keys, "phrase"))

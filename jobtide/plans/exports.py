@@ -75,7 +75,7 @@ def _profile_batches(batches):
         years, paths, kinds = [], [], []
         for year, line in zip(pdf["export_year"], pdf["line"]):
             found: set = set()
-            record, _ = _DECODER.raw_decode(line.lstrip())
+            record = _DECODER.decode(line)
             for k, v in record.items():
                 _paths(v, k, found)
             for p, kind in found:
@@ -86,7 +86,8 @@ def _profile_batches(batches):
                             "path": paths, "kind": kinds})
 
 
-_DECODER = json.JSONDecoder()
+# only the kind of a number matters, and integers of any length can be read this way
+_DECODER = json.JSONDecoder(parse_int=float)
 
 _PROFILE_SCHEMA = T.StructType([T.StructField("export_year", T.IntegerType()),
                                 T.StructField("path", T.StringType()),
@@ -117,19 +118,19 @@ def export_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings exported more than once, by export object id (``_id.$oid``)."""
     lines = read_table(spark, tables_dir, "export_lines")
-    v = F.try_parse_json(F.col("line"))
-    oid = F.variant_get(v, "$._id['$oid']", "variant")
+    # only the id is read, so a key repeated elsewhere in the record doesn't matter
+    oid = F.from_json(F.col("line"), "_id STRUCT<`$oid`: VARIANT>")["_id"]["$oid"]
     rows = (lines.where(is_json_object(F.col("line")))
-            .select(export_year(F.col("file_name")).alias("year"), "line", oid.alias("oid_v"))
+            .select(export_year(F.col("file_name")).alias("year"), oid.alias("oid_v"),
+                    F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
             .where(F.schema_of_variant(F.col("oid_v")) == "STRING")
-            .select("year", "line", F.col("oid_v").cast("string").alias("oid")))
-    # min(line) = max(line) tells whether a group's lines are all equal, with
-    # map-side combine; no group is gathered into one task
+            .select("year", "h1", "h2", F.col("oid_v").cast("string").alias("oid")))
+    # a group's lines are all equal if two 64-bit hashes of them are; no text is shuffled
     return (rows.groupBy("oid")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("year").cast("int").alias("years"),
                  F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-                 (F.min("line") == F.max("line")).alias("identical"))
+                 ((F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))).alias("identical"))
             .where(F.col("lines") >= 2))
 
 

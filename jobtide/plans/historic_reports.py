@@ -27,7 +27,9 @@ def _landing(spark, tables_dir):
 
 def tag_set(tags, lower: bool):
     """A row's tags trimmed (and lower-cased), NULL and empty dropped, each once."""
-    cleaned = F.transform(tags, lambda x: F.lower(F.trim(x)) if lower else F.trim(x))
+    def trimmed(x):
+        return F.regexp_replace(x, r"^\s+|\s+$", "")
+    cleaned = F.transform(tags, lambda x: F.lower(trimmed(x)) if lower else trimmed(x))
     return F.array_distinct(F.filter(cleaned, lambda x: x.isNotNull() & (x != "")))
 
 

@@ -17,7 +17,7 @@ from jobtide.plans.daily import catch_up
 from jobtide.schemas import DAILY_RECORD_DDL
 from jobtide.session import run_dir
 from jobtide.sinks.daily_target import DailyTarget
-from jobtide.sinks.files import replace_partitions
+from jobtide.sinks.files import replace_table
 from jobtide.sources.pages import in_bounds, last_requested_page, page_records, parse_pages, parse_records
 from jobtide.sources.tables import read_table, table_path
 
@@ -96,11 +96,16 @@ def page_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
                        _names("locations").alias("locations"))
 
 
-def land_ndjson(records: DataFrame, root: str) -> str:
+def land_ndjson(records: DataFrame, root: str, run_dates: DataFrame) -> str:
     """Write posting records as NDJSON, one folder per run date (``run_date=yyyy-MM-dd``).
 
-    Re-landing a run date replaces that date's folder only.
+    Re-landing a run date replaces that date's folder only.  ``run_dates`` has
+    the dates that were fetched; the folder of one without records is emptied.
     """
+    dated = run_dates.select("run_date").where(F.col("run_date").isNotNull()).distinct()
+    nothing = records.sparkSession.createDataFrame([], "value STRING")
+    for row in dated.join(records.select("run_date"), "run_date", "left_anti").collect():
+        nothing.write.mode("overwrite").text(f"{root}/run_date={row['run_date']}")
     (records.select("run_date", F.col("record").alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").text(root))
@@ -109,8 +114,9 @@ def land_ndjson(records: DataFrame, root: str) -> str:
 
 def daily_land_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land each run date's posting records from the saved pages as NDJSON files."""
-    records = page_records(read_table(spark, tables_dir, "api_pages"))
-    land_ndjson(records, run_dir(spark, "daily-landed") + "/ndjson")
+    pages = read_table(spark, tables_dir, "api_pages")
+    records = page_records(pages)
+    land_ndjson(records, run_dir(spark, "daily-landed") + "/ndjson", pages)
     return records.select("run_date", "run_id", "page", F.col("record").alias("line"))
 
 
@@ -123,21 +129,20 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 def run_daily(spark: SparkSession, pages: DataFrame, workspace: str, target: DailyTarget) -> DataFrame:
     """The daily job over all saved pages not loaded yet.
 
-    Lands each run date's records as NDJSON, replaces that date's batch in the
-    landing table, and adds the flat rows to the target by publication
+    Lands each run date's records as NDJSON, replaces the landing table with
+    this batch, and adds the flat rows to the target by publication
     timestamp in run-date order.  A run date already loaded adds nothing.
     """
-    records = page_records(pages)
     done = target.completed()
-    if done:
-        records = records.where(F.col("run_date") > F.lit(max(done)).cast("date"))
-    land_ndjson(records, f"{workspace}/ndjson")
-    landing = read_landed(spark, f"{workspace}/ndjson")
-    replace_partitions(landing, f"{workspace}/landing", ["run_date"])
-    batch = spark.read.parquet(f"{workspace}/landing")
-    if done:
-        batch = batch.where(F.col("run_date") > F.lit(max(done)).cast("date"))
-    return catch_up(target, batch)
+
+    def new(df: DataFrame) -> DataFrame:
+        return df.where(F.col("run_date") > F.lit(max(done)).cast("date")) if done else df
+
+    pages = new(pages)
+    land_ndjson(page_records(pages), f"{workspace}/ndjson", pages)
+    landed = new(read_landed(spark, f"{workspace}/ndjson"))  # reads the new dates' folders only
+    replace_table(landed, f"{workspace}/landing", ["run_date"])
+    return catch_up(target, spark.read.schema(landed.schema).parquet(f"{workspace}/landing"))
 
 
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:

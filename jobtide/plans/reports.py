@@ -18,7 +18,7 @@ from jobtide.functions.text import nfc, normalize_location, normalize_name
 from jobtide.functions.fingerprint import fingerprint128
 from jobtide.operators.latest import asc_nulls_last, desc_nulls_last, pick_one
 from jobtide.session import run_dir
-from jobtide.sources.tables import read_table
+from jobtide.sources.tables import read_table, stored_or_none
 
 DIMENSIONS = {"company": "company_name", "category": "category_name",
               "level": "level_name", "location": "location_name"}
@@ -303,10 +303,7 @@ class VersionStore:
         self.path = path
 
     def versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:  # nothing stored yet
-            return None
+        return stored_or_none(self.spark, self.path)
 
     def update(self, lines: DataFrame) -> None:
         """Add the versions that run dates after the last processed one start."""
@@ -331,10 +328,8 @@ class VersionStore:
          .write.mode("append").parquet(f"{self.path}_progress"))
 
     def _last_processed(self):
-        try:
-            return self.spark.read.parquet(f"{self.path}_progress").agg(F.max("run_date")).first()[0]
-        except Exception:  # nothing processed yet
-            return None
+        progress = stored_or_none(self.spark, f"{self.path}_progress")
+        return None if progress is None else progress.agg(F.max("run_date")).first()[0]
 
     def read(self) -> DataFrame:
         return history_view(self.versions())

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from jobtide.schemas import DAILY_TARGET_COLUMNS, DAILY_TARGET_DDL
 from jobtide.sinks.files import append_table, replace_partitions, replace_table
+from jobtide.sources.tables import stored_or_none
 
 LOAD = "load"
 INDEXED_KEYS = ("publication_date",)
@@ -44,11 +45,9 @@ class DailyTarget:
 
     # -- reading -----------------------------------------------------------
     def _loads(self) -> DataFrame:
-        try:
-            return (self.spark.read.schema(f"{DAILY_TARGET_DDL}, {LOAD} STRING")
-                    .parquet(self.root))
-        except Exception:  # nothing loaded yet
-            return self.spark.createDataFrame([], f"{DAILY_TARGET_DDL}, {LOAD} STRING")
+        schema = f"{DAILY_TARGET_DDL}, {LOAD} STRING"
+        stored = stored_or_none(self.spark, self.root, schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     def loads(self, labels: Iterable[str] | None = None) -> DataFrame:
         """Rows of this folder's loads with their ``load`` label (optionally only some)."""
@@ -109,11 +108,7 @@ class DailyTarget:
 
     def _exists(self, path: str, schema: str) -> bool:
         """Whether a dataset exists at ``path``: a file listing, no Spark job."""
-        try:
-            self.spark.read.schema(schema).parquet(path)
-            return True
-        except Exception:  # path not found
-            return False
+        return stored_or_none(self.spark, path, schema) is not None
 
     # -- writing -----------------------------------------------------------
     def write_loads(self, rows: DataFrame, label_col: str | None = None, label: str | None = None,
@@ -130,22 +125,20 @@ class DailyTarget:
             rows = rows.withColumn(LOAD, F.lit(label))
         elif label_col is not None:
             rows = rows.withColumn(LOAD, F.col(label_col).cast("string"))
-        replace_partitions(rows.select(*DAILY_TARGET_COLUMNS, LOAD), self.root, [LOAD])
+        # rows of a single load all go to one folder: every task writes what it has
+        replace_partitions(rows.select(*DAILY_TARGET_COLUMNS, LOAD), self.root, [LOAD], gather=label is None)
         written = sorted({label} if label is not None else set(labels or []))
         if written:
             for key in INDEXED_KEYS:
                 # an append-only table, not partitioned by label: one small write
                 # per load; a rewritten label's old entries are identical keys
                 keys = self.loads(written).select(key, LOAD).distinct()
-                append_table(keys.coalesce(1), self._index_path(key))
+                append_table(keys, self._index_path(key))
 
     # -- progress ------------------------------------------------------------
     def completed(self) -> list[str]:
-        try:
-            return [r[0] for r in self.spark.read.parquet(self.progress_path)
-                    .select("load").distinct().collect()]
-        except Exception:
-            return []
+        progress = stored_or_none(self.spark, self.progress_path)
+        return [] if progress is None else [r[0] for r in progress.select("load").distinct().collect()]
 
     def mark_completed(self, labels: Iterable[str]) -> None:
         rows = [(str(x),) for x in labels]

@@ -44,13 +44,14 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], gather: bool = True) -> str:
     """Replace the partitions present in ``df``; leave all others untouched.
 
     Re-running with the same rows rewrites the same partitions, so the write
-    is idempotent per partition.
+    is idempotent per partition.  ``gather=False`` leaves out the shuffle that
+    collects each partition's rows, for rows that all belong to one partition.
     """
-    (rebalanced(df, partition_by).write.mode("overwrite")
+    (rebalanced(df, partition_by if gather else ()).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.sources.tables import stored_or_none
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -23,9 +25,8 @@ class VersionedTable:
         self.log = f"{self.root}/_versions"
 
     def _latest(self):
-        try:
-            log = self.spark.read.parquet(self.log)
-        except Exception:  # no version published yet
+        log = stored_or_none(self.spark, self.log)
+        if log is None:
             return None
         return log.orderBy(F.col("version").desc()).select("version", "path").first()
 

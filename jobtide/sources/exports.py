@@ -9,7 +9,7 @@ NULLs instead of failed jobs, and Spark parses only the fields that are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +17,7 @@ from jobtide.functions.json import is_blank, is_json_object, variant_or_null
 from jobtide.functions.text import sanitize_name, sanitize_text
 from jobtide.schemas import (HISTORIC_DECLARED_FIELDS, HISTORIC_LANDING_FIELDS,
                              HISTORIC_RAW_DDL, ddl_of)
-
-# Largest number of export files whose names are indexed on the driver to
-# build landing ids; far above any real count of yearly exports.
-MAX_EXPORT_FILES = 100_000
-_LINE_BITS = 40
+from jobtide.session import run_dir
 
 
 def export_year(file_name: Column) -> Column:
@@ -92,27 +88,26 @@ def raw_schema() -> T.StructType:
     return T.StructType.fromDDL(HISTORIC_RAW_DDL)
 
 
-def line_ids(lines: DataFrame) -> Column:
-    """Landing ids from line positions: unique within an export year.
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """``lines`` with a landing ``id`` from the line position, unique within an export year.
 
-    The line number is unique within its file; when a year has several files,
-    the file's rank among them goes in the high bits.  The file list is
-    collected on the driver, bounded by :data:`MAX_EXPORT_FILES`.
+    It is the line number where a year has one file.  Where it has several,
+    their lines take turns, so that ids still follow the line numbers.  The
+    files are ranked in a small written table, whose size Spark knows when it
+    plans the join.
     """
-    names = sorted(r[0] for r in lines.select("file_name").distinct()
-                   .limit(MAX_EXPORT_FILES + 1).collect())
-    if len(names) > MAX_EXPORT_FILES:
-        raise ValueError(f"more than {MAX_EXPORT_FILES} export files")
-    by_year: dict[str, int] = {}
-    index = {}
-    for n in names:
-        y = n.split("export-", 1)[1][:4] if "export-" in n else ""
-        index[n] = by_year.get(y, 0)
-        by_year[y] = index[n] + 1
-    if all(v == 0 for v in index.values()):
-        return F.col("line_no")
-    mapping = F.create_map(*[x for n, i in index.items() for x in (F.lit(n), F.lit(i))])
-    return F.shiftleft(mapping[F.col("file_name")].cast("bigint"), _LINE_BITS) + F.col("line_no")
+    spark = lines.sparkSession
+    year = Window.partitionBy(export_year(F.col("file_name")))
+    files = (lines.select("file_name").distinct()
+             .select("file_name", (F.row_number().over(year.orderBy("file_name")) - 1).alias("__rank"),
+                     F.count(F.lit(1)).over(year).alias("__files")))
+    path = run_dir(spark, "export-files")
+    files.write.parquet(path)
+    ranked = spark.read.parquet(path).withColumnRenamed("file_name", "__name")
+    return (lines.join(ranked, F.col("file_name").eqNullSafe(F.col("__name")))
+            .withColumn("id", F.when(F.col("__files") == 1, F.col("line_no"))
+                        .otherwise(F.col("line_no") * F.col("__files") + F.col("__rank")).cast("bigint"))
+            .drop("__name", "__rank", "__files"))
 
 
 def parse_landing(lines: DataFrame, rewrite_lines: bool = False) -> DataFrame:
@@ -130,10 +125,9 @@ def parse_landing(lines: DataFrame, rewrite_lines: bool = False) -> DataFrame:
     """
     raw = raw_schema()
     renamed = renamed_type(raw)
-    kept = lines.where(~is_blank(F.col("line")))
-    ids = line_ids(kept)
+    kept = with_line_ids(lines.where(~is_blank(F.col("line"))))
     text = sanitize_text(F.col("line")) if rewrite_lines else F.col("line")
-    base = kept.select("file_name", "line_no", ids.alias("id"),
+    base = kept.select("file_name", "line_no", "id",
                        export_year(F.col("file_name")).alias("export_year"),
                        is_json_object(text).alias("__object"), text.alias("__text"))
     if rewrite_lines:

@@ -75,9 +75,9 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame, text: str = "record") -> DataFrame:
     """Typed posting fields from JSON text; ``publication_date`` read as UTC."""
-    r = F.from_json(F.col(text), DAILY_RECORD_DDL)
-    return records.select(
-        "*",
+    r = F.col("__parsed")  # a column of its own, so that each record is parsed once
+    return records.withColumn("__parsed", F.from_json(F.col(text), DAILY_RECORD_DDL)).select(
+        *records.columns,
         r["id"].alias("id"),
         try_iso_timestamp(r["publication_date"]).alias("publication_date"),
         r["name"].alias("name"),

@@ -8,6 +8,7 @@ the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,3 +24,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table written by one of the sinks."""
     return spark.read.parquet(path)
+
+
+def stored_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet.
+
+    Any other failure, such as storage that doesn't answer, is raised: taking
+    it for an empty table would make a load add all its rows again.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

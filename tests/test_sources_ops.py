@@ -67,8 +67,6 @@ def test_small_helpers(spark):
 
 
 def test_phrase_matching_edges(spark):
-    import pytest
-
     from jobtide.operators.phrases import phrase_occurrences
     # made-up texts for the test
     texts = spark.createDataFrame([
@@ -83,8 +81,16 @@ def test_phrase_matching_edges(spark):
     got = sorted((r.id, r.phrase) for r in phrase_occurrences(texts, ["id"], "t", vocab).collect())
     assert got == [(1, ".net"), (1, "c#"), (1, "net"), (1, "node.js"),
                    (2, "net"), (3, "project management"), (4, "c#")]
-    with pytest.raises(ValueError, match="letters or digits"):
-        phrase_occurrences(texts, ["id"], "t", spark.createDataFrame([("++",)], "phrase STRING")).collect()
+
+
+def test_phrases_of_symbols_only(spark):
+    from jobtide.operators.phrases import phrase_occurrences
+    # made-up texts for the test
+    texts = spark.createDataFrame([(1, "c++ and a ++ b"), (2, "c++"), (3, "++"), (4, "a+++b"), (5, "x (++) y"),
+                                   (6, "")], "id BIGINT, t STRING")
+    vocab = spark.createDataFrame([("++",), ("c++",)], "phrase STRING")
+    got = sorted((r.id, r.phrase) for r in phrase_occurrences(texts, ["id"], "t", vocab).collect())
+    assert got == [(1, "++"), (1, "c++"), (2, "c++"), (3, "++"), (5, "++")]
 
 
 def test_iso_timestamps_are_utc_whatever_the_session_zone(spark):
