@@ -28,7 +28,7 @@ JOB_NAMES = [
     "weekly_company_trend", "top_companies_by_month", "new_companies_by_month", "rolling_7day_by_category",
     "distinct_postings_approx", "location_counts_normalized", "company_activity_across_feeds",
     "late_postings", "target_null_key_check", "timestamp_key_losses", "target_duplicate_rows",
-    "posting_lifetime", "posting_latest_snapshot", "republished_postings", "posting_change_history",
+    "posting_lifetime", "vacancy_flow", "posting_latest_snapshot", "republished_postings", "posting_change_history",
     "posting_sample_by_category", "historic_dashboard_counts", "skill_counts_by_year", "skill_pairs",
     "top_skills_approx", "year_over_year_categories", "source_share_by_year", "salary_by_category",
     "salary_percentiles_approx", "cross_source_duplicates", "company_skill_similarity",

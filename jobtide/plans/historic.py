@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.convert import from_epoch_millis, to_long
+from jobtide.functions.json import is_blank
 from jobtide.operators.numbering import prefix_offsets_and_total
 from jobtide.operators.unnest import fanout, length_or_zero, mixed_radix_index, unnest
 from jobtide.schemas import HISTORIC_TAG_LISTS, HISTORIC_TARGET_COLUMNS
@@ -28,6 +29,7 @@ from jobtide.session import run_dir
 from jobtide.sinks.files import replace_one_partition, replace_partitions, replace_table
 from jobtide.sources.exports import (export_year, land_raw_lines, landing_columns,
                                      parse_declared, parse_landing, read_inferred)
+from jobtide.sources.files import read_export_files
 from jobtide.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -109,12 +111,18 @@ def ingest(lines: DataFrame, landing_path: str, rewrite_lines: bool = False,
     """Parse export lines and replace their years in the landing table at ``landing_path``.
 
     With ``raw_path`` the (possibly rewritten) lines are also written there as
-    text, one folder per input file.
+    text, one folder per input file.  A year that has only blank lines left is
+    cleared.
     """
     if raw_path:
         land_raw_lines(lines, raw_path, rewrite=rewrite_lines)
     parsed = landing_columns(parse_landing(lines, rewrite_lines=rewrite_lines))
     replace_partitions(parsed, landing_path, ["export_year"])
+    # one row per year, few of them
+    filled = lines.groupBy(export_year(F.col("file_name")).alias("year")).agg(
+        F.bool_or(~is_blank(F.col("line"))).alias("filled"))
+    for row in filled.where("year IS NOT NULL AND NOT coalesce(filled, false)").collect():
+        replace_one_partition(parsed.where("false").drop("export_year"), landing_path, "export_year", row["year"])
     return parsed
 
 
@@ -158,17 +166,26 @@ def historic_replace_year(spark: SparkSession, tables_dir: str, year: int = 2021
     return _read_landing(spark, landing_path)
 
 
+def load_exports(lines: DataFrame, folder: str) -> DataFrame:
+    """Land export lines by year and replace the flat historic target, both in ``folder``."""
+    spark = lines.sparkSession
+    ingest(lines, f"{folder}/landing")
+    replace_table(flatten_historic(_read_landing(spark, f"{folder}/landing"), strict_time=False), f"{folder}/target")
+    return spark.read.parquet(f"{folder}/target")
+
+
+def load_export_files(spark: SparkSession, exports: str, folder: str) -> DataFrame:
+    """Backfill ``folder`` from the yearly export files in the folder ``exports``."""
+    return load_exports(read_export_files(spark, exports), folder)
+
+
 def historic_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export lines straight to the flat historic target in one job.
 
     Lines are ingested by their original field names (values not rewritten),
     landed by export year, and expanded and numbered by export year and line.
     """
-    out = run_dir(spark, "historic-e2e")
-    ingest(read_table(spark, tables_dir, "export_lines"), f"{out}/landing")
-    landing = _read_landing(spark, f"{out}/landing")
-    replace_table(flatten_historic(landing, strict_time=False), f"{out}/target")
-    return spark.read.parquet(f"{out}/target")
+    return load_exports(read_table(spark, tables_dir, "export_lines"), run_dir(spark, "historic-e2e"))
 
 
 def historic_declared_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from jobtide.schemas import DAILY_RECORD_DDL
 from jobtide.session import run_dir
 from jobtide.sinks.daily_target import DailyTarget
 from jobtide.sinks.files import replace_table
+from jobtide.sources.files import read_saved_runs
 from jobtide.sources.pages import in_bounds, last_requested_page, page_records, parse_pages, parse_records
 from jobtide.sources.tables import read_table, table_path
 
@@ -145,6 +146,12 @@ def run_daily(spark: SparkSession, pages: DataFrame, workspace: str, target: Dai
     return catch_up(target, spark.read.schema(landed.schema).parquet(f"{workspace}/landing"))
 
 
+def load_saved_runs(spark: SparkSession, responses: str, workspace: str, base_path: str) -> DataFrame:
+    """The daily job over responses saved as files; the target in ``workspace`` extends ``base_path``."""
+    target = DailyTarget(spark, f"{workspace}/target", base_path=base_path)
+    return run_daily(spark, read_saved_runs(spark, responses), workspace, target)
+
+
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job end to end: saved pages to rows added to the stored target."""
     workspace = run_dir(spark, "daily-load")

@@ -207,6 +207,32 @@ def posting_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("id", "first_run_date", "last_run_date", "runs", "days_span", "lines"))
 
 
+def vacancy_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employer and day: jobs live, newly opened and closed.
+
+    A job is live from its first to its last run date and closes the day after,
+    unless it was seen on the latest run date of all.  Days on which nothing
+    opens or closes are filled in from the day before, so an employer's jobs
+    are never multiplied by days.
+    """
+    lines = read_table(spark, tables_dir, "daily_postings").select("id", "run_date", F.col("company.name").alias("company"))
+    latest = F.lit(lines.agg(F.max("run_date")).first()[0]).cast("date")
+    jobs = lines.groupBy("id").agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
+    changes = F.array(F.struct(F.col("first").alias("start"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+                      F.struct(F.date_add("last", 1).alias("start"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))
+    days = (lines.where("company IS NOT NULL").select("id", "company").distinct().join(jobs, "id")
+            .select("company", F.inline(changes)).where(F.col("start") <= latest)
+            .groupBy("company", "start").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+    in_order = Window.partitionBy("company").orderBy("start")  # at most one row per day
+    live = days.select("*", F.sum(F.col("opened") - F.col("closed")).over(in_order).alias("live"),
+                       F.coalesce(F.date_sub(F.lead("start").over(in_order), 1), latest).alias("until"))
+    end = F.when(F.col("live") > 0, F.col("until")).otherwise(F.col("start"))
+    changed = F.col("day") == F.col("start")
+    return (live.withColumn("day", F.explode(F.sequence("start", end)))
+            .select("company", "day", "live", F.when(changed, F.col("opened")).otherwise(0).alias("opened"),
+                    F.when(changed, F.col("closed")).otherwise(0).alias("closed")))
+
+
 def _names(c: str):
     return F.transform(F.col(c), lambda x: x["name"])
 
@@ -438,6 +464,18 @@ SELECT id, min(run_date) AS first_run_date, max(run_date) AS last_run_date,
        CAST(max(run_date) - min(run_date) + 1 AS INTEGER) AS days_span, count(*) AS lines
 FROM daily_postings GROUP BY id"""
 
+VACANCY_FLOW_SQL = """
+WITH jobs AS (SELECT id, min(run_date) AS f, max(run_date) AS l FROM daily_postings GROUP BY id),
+employers AS (SELECT DISTINCT id, company.name AS company FROM daily_postings WHERE company.name IS NOT NULL),
+days AS (
+    SELECT company, f, l, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP) + INTERVAL 1 DAY,
+                                                      INTERVAL 1 DAY)) AS DATE) AS day
+    FROM employers JOIN jobs USING (id))
+SELECT company, day, count(*) FILTER (day <= l) AS live, count(*) FILTER (day = f) AS opened,
+       count(*) FILTER (day > l) AS closed
+FROM days WHERE day <= (SELECT max(run_date) FROM daily_postings)
+GROUP BY company, day"""
+
 LATEST_SNAPSHOT_SQL = """
 SELECT id, run_date, publication_date, name, company.name AS company_name,
        [c.name FOR c IN categories] AS categories, [l.name FOR l IN levels] AS levels,

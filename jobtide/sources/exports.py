@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtide.functions.json import is_blank, is_json_object, variant_or_null
+from jobtide.functions.json import (check_unique_keys, is_blank, is_json_object, rewrite_json_keys,
+                                    variant_or_null)
 from jobtide.functions.text import sanitize_name, sanitize_text
 from jobtide.schemas import (HISTORIC_DECLARED_FIELDS, HISTORIC_LANDING_FIELDS,
                              HISTORIC_RAW_DDL, ddl_of)
@@ -47,41 +48,23 @@ def renamed_type(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
-def with_rewrite_siblings(dtype: T.DataType, path: tuple = ()) -> tuple[T.DataType, list]:
-    """``dtype`` plus, beside every field whose name the rewrite changes, a
-    field under the rewritten name; and the (original, sibling) path pairs.
+def _any_leaves(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with VARIANT in place of text, to see what kind of value was given."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _any_leaves(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_any_leaves(dtype.elementType))
+    return T.VariantType()
 
-    A record holding both names would make two equal keys after rewriting;
-    parsing with the siblings shows that without a second parse.
-    """
-    if not isinstance(dtype, T.StructType):
-        return dtype, []
-    fields, pairs = [], []
-    names = {f.name for f in dtype.fields}
-    for f in dtype.fields:
-        inner, inner_pairs = with_rewrite_siblings(f.dataType, path + (f.name,))
-        fields.append(T.StructField(f.name, inner, True))
-        pairs.extend(inner_pairs)
-        new = sanitize_name(f.name)
-        if new != f.name and new not in names:
-            fields.append(T.StructField(new, f.dataType, True))
-            pairs.append((path + (f.name,), path + (new,)))
-    return T.StructType(fields), pairs
-
-
-def _at(root, path: tuple):
-    c = root
-    for name in path:
-        c = c.getField(name)
-    return c
-
-
-def _project(c, dtype: T.DataType):
-    """``c`` reduced to the fields of ``dtype`` at every depth; NULL stays NULL."""
-    if not isinstance(dtype, T.StructType):
-        return c
-    return F.when(c.isNotNull(), F.struct(*[_project(c.getField(f.name), f.dataType).alias(f.name)
-                                            for f in dtype.fields]))
+
+def _texts(c: Column, dtype: T.DataType) -> Column:
+    """``c`` as ``dtype``, from a value read with :func:`_any_leaves`; only JSON strings are text."""
+    if isinstance(dtype, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_texts(c.getField(f.name), f.dataType).alias(f.name)
+                                                for f in dtype.fields]))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(c, lambda x: _texts(x, dtype.elementType))
+    return F.when(F.schema_of_variant(c) == "STRING", c.cast("string"))
 
 
 def raw_schema() -> T.StructType:
@@ -114,38 +97,30 @@ def parse_landing(lines: DataFrame, rewrite_lines: bool = False) -> DataFrame:
     """Landing rows from export lines.
 
     Blank lines give no row; a line that is not a JSON object gives a row
-    whose fields are all NULL.  By default values are read by the export's
-    own field names and the names are then rewritten ('$' and '-' to '_', one
-    pass of '__' to '_') by a cast to the renamed struct type, which leaves
-    values untouched.  With ``rewrite_lines`` the whole line is rewritten
-    first, values included (a character-level rewrite of the raw text).
+    whose fields are all NULL, and so does a field of another shape.  Field
+    names are rewritten at every depth ('$' and '-' to '_', one pass of '__'
+    to '_'), values are not; the job fails if two names of one object become
+    equal.  With ``rewrite_lines`` the whole line is rewritten, values included
+    (a character-level rewrite of the raw text).
 
     Returns ``id``, the landing fields and ``export_year``, plus ``file_name``
     and ``line_no`` for tracing.
     """
-    raw = raw_schema()
-    renamed = renamed_type(raw)
+    renamed = renamed_type(raw_schema())
+    read_as = T.StructType([f if f.name == "contact" else T.StructField(f.name, _any_leaves(f.dataType))
+                            for f in renamed.fields])
     kept = with_line_ids(lines.where(~is_blank(F.col("line"))))
     text = sanitize_text(F.col("line")) if rewrite_lines else F.col("line")
-    base = kept.select("file_name", "line_no", "id",
-                       export_year(F.col("file_name")).alias("export_year"),
-                       is_json_object(text).alias("__object"), text.alias("__text"))
-    if rewrite_lines:
-        out = base.select("*", F.when(F.col("__object"), F.from_json(F.col("__text"), renamed)).alias("r"))
-    else:
-        audited, pairs = with_rewrite_siblings(raw)
-        # parsed once into a column: the checks below refer to it several times
-        staged = base.select("*", F.from_json(F.col("__text"), audited).alias("__parsed"))
-        parsed = F.col("__parsed")
-        clash = F.lit(False)
-        for original, sibling in pairs:
-            clash = clash | (_at(parsed, original).isNotNull() & _at(parsed, sibling).isNotNull())
-        record = F.when(F.col("__object"), F.when(clash, F.raise_error(F.concat(
-            F.lit("field name collision after rewriting in line: "), F.substring(F.col("__text"), 1, 200))))
-            .otherwise(_project(parsed, raw).cast(renamed)))
-        out = staged.select("*", record.alias("r"))
-    fields = [F.col(f"r.{sanitize_name(f.name)}").alias(f.name if f.name != "dateCreated" else "posted_date")
-              for f in raw.fields]
+    # each step is a column of its own, so that none is computed twice
+    out = (kept.select("file_name", "line_no", "id", export_year(F.col("file_name")).alias("export_year"),
+                       text.alias("__text"))
+           .withColumn("__text", F.when(is_json_object(F.col("__text")), F.col("__text"))))
+    if not rewrite_lines:
+        out = (out.withColumn("__named", rewrite_json_keys(F.col("__text")))
+               .withColumn("__text", check_unique_keys(F.col("__text"), F.col("__named"))))
+    out = out.withColumn("r", F.from_json("__text", read_as))
+    fields = [(F.col("r.contact") if f.name == "contact" else _texts(F.col("r").getField(f.name), f.dataType))
+              .alias(f.name if f.name != "dateCreated" else "posted_date") for f in renamed.fields]
     return out.select("file_name", "line_no", "id", *fields, "export_year")
 
 

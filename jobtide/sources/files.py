@@ -40,6 +40,31 @@ def read_exports(spark: SparkSession, exports: Mapping[int, str]) -> DataFrame:
     return out.select("export_year", "file_name", "line")
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly export files as (file_name, line_no, line), ready to be landed.
+
+    An export is a file, or a folder of part files, whose name holds
+    ``export-`` and its year.  ``line_no`` is unique and follows the lines of a
+    file, with gaps; a task that runs again gives the same numbers.
+    """
+    name = F.regexp_extract("_metadata.file_path", r"([^/=]*export-[0-9]{4}[^/]*)(?:/part-[^/]*)?$", 1)
+    return (spark.read.option("recursiveFileLookup", "true").text(folder)
+            .select(name.alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+                    F.col("value").alias("line")))
+
+
+def read_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful responses saved as ``run_date=D/run_id=R/page_id=P/`` files, as stored pages.
+
+    Of a page saved twice in a run of a date, the highest ``page_id`` is the latest.
+    """
+    schema = "value STRING, run_date DATE, run_id STRING, page_id BIGINT"
+    return (spark.read.schema(schema).text(folder, wholetext=True)
+            .select("page_id", F.concat_ws("/", "run_date", "run_id").alias("run_id"), "run_date",
+                    F.lit(200).alias("status"), F.lit(None).cast("timestamp").alias("fetched_at"),
+                    F.col("value").alias("body")))
+
+
 def read_ndjson(spark: SparkSession, path: str, schema: str | None = None,
                 infer_timestamps: bool = False) -> DataFrame:
     """Newline-delimited JSON with a declared schema, or an inferred one.

@@ -179,3 +179,42 @@ def test_ingest_rejects_keys_that_collide_after_rewriting(spark):
                                "file_name STRING, line_no BIGINT, line STRING")
     with pytest.raises(Exception, match="collision"):
         parse_landing(df).collect()
+
+
+def _one_line(spark, line, year=2020):
+    return spark.createDataFrame([(f"postings-export-{year}-10_ie.json", 1, line)],
+                                 "file_name STRING, line_no BIGINT, line STRING")
+
+
+def test_values_of_another_shape_are_null(spark):
+    # made-up record whose fields hold numbers, objects and lists where text belongs
+    line = ('{"source":5,"text":{"a":1},"name":"x","position":["y"],"orgCompany":{"name":true,"nameOrg":"z"},'
+            '"orgTags":{"SKILLS":["sql",7,null],"JOBNAMES":"cook"}}')
+    row = parse_landing(_one_line(spark, line)).first()
+    assert (row.source, row.text, row.name, row.position) == (None, None, "x", None)
+    assert (row.orgCompany.name, row.orgCompany.nameOrg) == (None, "z")
+    assert (row.orgTags.SKILLS, row.orgTags.JOBNAMES) == (["sql", None, None], None)
+
+
+def test_ingest_rejects_any_names_that_collide(spark):
+    # made-up record with two names that the landing table doesn't keep
+    with pytest.raises(Exception, match="collision"):
+        parse_landing(_one_line(spark, '{"source":"x","other":{"a-b":1,"a_b":2}}')).collect()
+
+
+def test_year_with_only_blank_lines_is_cleared(spark):
+    path = run_dir(spark, "test-blank-year") + "/landing"
+    historic.ingest(_golden(spark), path)
+    historic.ingest(_one_line(spark, "  ", 2021), path)
+    assert {r.export_year for r in spark.read.parquet(path).collect()} == {2020, 2022}
+
+
+def test_export_files_are_loaded(spark):
+    out = run_dir(spark, "test-export-files")
+    for name, _, line in GOLDEN[:3]:
+        spark.createDataFrame([(line,)], "value STRING").write.text(f"{out}/exports/{name}")
+    got = historic.load_export_files(spark, f"{out}/exports", out)
+    expected = historic.flatten_historic(parse_landing(_golden(spark)))
+    columns = [c for c in got.columns if c != "id"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, expected.select(columns).collect()))
+    assert sorted(r.id for r in got.collect()) == list(range(1, 10))

@@ -28,6 +28,7 @@ CASES = [
     (r.target_null_key_check, r.TARGET_NULL_KEY_SQL),
     (r.timestamp_key_losses, r.TIMESTAMP_KEY_LOSSES_SQL),
     (r.posting_lifetime, r.POSTING_LIFETIME_SQL),
+    (r.vacancy_flow, r.VACANCY_FLOW_SQL),
     (r.posting_latest_snapshot, r.LATEST_SNAPSHOT_SQL),
     (r.republished_postings, r.REPUBLISHED_SQL),
     (r.posting_change_history, r.CHANGE_HISTORY_SQL),
