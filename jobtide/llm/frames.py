@@ -119,6 +119,14 @@ def passing(df: DataFrame, label: str) -> Iterator[DataFrame]:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def document(key: str, text: str) -> Column:
+    """What tells a document from others and orders it: ``key``, nulls last, then a hash of ``text``.
+
+    As a struct it is never null itself, so it can be joined on and compared.
+    """
+    return F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("hash"))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it was."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

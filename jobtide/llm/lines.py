@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from jobtide.llm.frames import passing, utf8, with_arrow_columns, written
+from jobtide.llm.frames import document, passing, utf8, with_arrow_columns, written
 
 STRETCH = "array<struct<first: int, last: int, fingerprint: bigint, stretch: bigint>>"
 
@@ -54,8 +54,8 @@ def without(text: bytes | None, spans: list[dict] | None) -> tuple[str | None, i
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
-    """Per document with repeated passages: ``key`` and ``spans`` of line numbers."""
-    found = with_arrow_columns(docs.select(F.col(key).alias("doc"), F.col(text).alias("whole")), {"whole": "string"},
+    """Per document with repeated passages: ``doc``, as ``document`` gives it, and ``spans`` of line numbers."""
+    found = with_arrow_columns(docs.select(document(key, text).alias("doc"), F.col(text).alias("whole")), {"whole": "string"},
                                f"runs {STRETCH}", lambda texts: [[stretches(t or b"", min_words) for t in utf8(texts)]],
                                drop=("whole",))
     place = F.struct("doc", "first", "last")
@@ -68,7 +68,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         later = matched.join(earliest, "stretch").where(
             (F.col("doc") > F.col("origin.doc"))
             | ((F.col("doc") == F.col("origin.doc")) & (F.col("first") > F.col("origin.last"))))
-        return written(later.groupBy(F.col("doc").alias(key))
+        return written(later.groupBy("doc")
                        .agg(F.collect_set(F.struct("first", "last")).alias("spans")), "line-spans")
 
 
@@ -78,12 +78,13 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     A passage is consecutive lines, equal byte for byte, with ``min_words``
     words or more; lines without words don't part it.  The first document by
-    ``key`` keeps it.  A null text stays null.  Rows that share a key count as
-    one document, so neither loses lines to the other.
+    ``key`` keeps it; those without a key come last, and a hash of the text
+    orders texts under one key.  A null text stays null.  Rows with the same
+    key and text count as one document, so neither loses lines to the other.
     """
     spans = repeated_passages(docs, key, text, min_words)
-    marked = docs.join(spans.select(F.col(key).alias("__doc"), F.col("spans").alias("__spans")),
-                       docs[key] == F.col("__doc"), "left").drop("__doc")
+    marked = docs.join(spans.select(F.col("doc").alias("__doc"), F.col("spans").alias("__spans")),
+                       document(key, text) == F.col("__doc"), "left").drop("__doc")
 
     def shorten(texts: pa.Array, gone: pa.Array) -> list:
         pairs = [without(t, s) for t, s in zip(utf8(texts), gone.to_pylist(), strict=True)]

@@ -148,6 +148,16 @@ def test_repeated_passages_of_lines_go_but_the_first(docs, no_docs):
     assert lines.without_repeated_lines(no_docs).count() == 0
 
 
+def test_documents_without_an_id_lose_passages_to_those_with_one(spark):
+    passage = "\n".join(f"line {i} " + "of a shared passage " * 5 for i in range(4))
+    rows = [(None, "a\n" + passage), (None, "b\n" + passage), (3, "c\n" + passage), (7, "d\n" + passage), (None, "e"), (None, None)]
+    kept = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "", r.removed_lines) for r in kept) == [
+        ("", 0), ("a", 4), ("b", 4), ("c\n" + passage, 0), ("d", 4), ("e", 0)]
+    unnamed = lines.without_repeated_lines(spark.createDataFrame(rows[:2], "doc_id long, text string")).collect()
+    assert sorted(r.removed_lines for r in unnamed) == [0, 4]
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (2, 60)])
 def test_near_copy_groups_match_brute_force(docs, no_docs, words, percent):
     def cut(text):
