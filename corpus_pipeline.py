@@ -29,9 +29,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = near_copies.near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """Drop near copies of an earlier document; documents without an id count as the last."""
+    later = (near_copies.near_copies(docs).where("not first")
+             .select(F.col("doc_id").alias("__key"), F.col("text_hash").alias("__hash")).distinct())
+    same = docs["doc_id"].eqNullSafe(later["__key"]) & (F.xxhash64(docs["text"]) == later["__hash"])
+    return docs.join(later, same, "left_anti")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

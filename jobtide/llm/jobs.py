@@ -82,7 +82,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of texts that share nine tenths of their three-word shingles."""
-    return near_copies.near_copies(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+    groups = near_copies.near_copies(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from jobtide.llm.components import components
-from jobtide.llm.frames import passing, utf8, with_arrow_columns, written
+from jobtide.llm.frames import document, passing, utf8, with_arrow_columns, written
 
 REMEMBERED = 500_000
 ROUNDS = 8  # signatures are joined in so many parts, which takes as much less disk at a time
@@ -147,12 +147,17 @@ def _through_differences(spokes: DataFrame, percent: int) -> DataFrame:
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                 percent: int = 80) -> DataFrame:
-    """Per document: ``key``, ``n_shingles`` and ``component_id``, the smallest key of its group.
+    """Per document: ``key``, ``text_hash``, ``n_shingles``, ``component_id`` and ``first``.
+
+    ``component_id`` is the smallest key of its group, null if none has a key;
+    ``first`` tells whether the document is the group's first.  Those without a
+    key come last, and a hash of the text orders texts under one key.
 
     Two texts are linked if their sets of ``words``-word shingles have at least
     ``percent`` of their union in common; a group is all that links reach.  A
     text with fewer words is one shingle; a null text or one without words is
     linked with nothing.  Repeated rows are in one group and each keep their row.
+    Texts under one key are compared apart.
     """
     sizes = bands(percent)
 
@@ -161,7 +166,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
         return [[len(s) for s in sets], [xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets],
                 _lists([signatures(s, percent, sizes) for s in sets])]
 
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("whole"))
+    texts = docs.select(document(key, text).alias("doc"), F.col(text).alias("whole"))
     described = with_arrow_columns(texts, {"whole": "string"},
                                    "n_shingles bigint, same bigint, signatures array<bigint>", describe, drop=("whole",))
     with passing(described, "near-signatures") as table:
@@ -192,8 +197,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     groups = components(written(spokes.unionByName(others).where("similar").select("a", "b"), "near-links"))
     placed = first.join(groups.withColumnRenamed("a", "same"), "same", "left").select(
         "same", "doc", F.coalesce("b", "same").alias("group"))
-    smallest = placed.groupBy("group").agg(F.min("doc").alias("component_id"))
-    found = placed.join(smallest, "group").select("same", "component_id")
-    return (known.select("doc", "n_shingles", "same").join(found, "same", "left")
-            .select(F.col("doc").alias(key), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id")))
+    leaders = placed.groupBy("group").agg(F.min("doc").alias("leader"))
+    found = placed.join(leaders, "group").select("same", "leader")
+    return (known.join(found, "same", "left")
+            .withColumn("leader", F.when(F.col("n_shingles") > 0, F.col("leader")).otherwise(F.col("doc")))
+            .select(F.col("doc.key").alias(key), F.col("doc.hash").alias("text_hash"), "n_shingles",
+                    F.col("leader.key").alias("component_id"), (F.col("doc") == F.col("leader")).alias("first")))

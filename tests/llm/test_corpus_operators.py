@@ -276,8 +276,20 @@ def test_personal_data_in_odd_documents(spark, docs, no_docs):
     assert private_data.private_spans(no_docs).count() == 0
 
 
+def test_near_copies_go_and_other_documents_without_an_id_stay(spark):
+    import corpus_pipeline
+    one, two, three = (" ".join(f"{w}{i}" for i in range(100)) for w in "abc")
+    rows = [(None, one), (None, two + " end"), (None, three), (None, three + " end"), (4, two), (5, two + " more"), (5, "apart"), (6, None), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.near_duplicates(spark, table, "").collect()]
+    assert len([k for k in kept if k in rows[2:4]]) == 1
+    assert sorted((k for k in kept if k not in rows[2:4]), key=str) == sorted([rows[0], rows[4], *rows[6:]], key=str)
+
+
 def test_null_ids_and_empty_tables_pass_the_pipeline(spark, docs, sf001):
     import corpus_pipeline
+    unnamed = " ".join(f"plain{i} words" for i in range(60))
+    docs = docs.union(spark.createDataFrame([(None, unnamed, None, None)], docs.schema))
     table = docs.select("doc_id", "text", F.lit("en").alias("lang"), "source", F.lit(0).cast("long").alias("n_chars"))
     for start in (table, table.limit(0)):
         kept = start
@@ -285,3 +297,4 @@ def test_null_ids_and_empty_tables_pass_the_pipeline(spark, docs, sf001):
             kept = stage(spark, kept, sf001)
         assert {"doc_id", "ids", "decoded"} <= set(kept.columns)
         assert kept.count() <= start.count()
+        assert kept.where("doc_id is null").count() == start.where("doc_id is null").count()
