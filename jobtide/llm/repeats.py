@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.frames import passing, utf8, with_arrow_columns, written
+from jobtide.llm.frames import document, passing, utf8, with_arrow_columns, written
 
 GRAM = 44
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +91,7 @@ def _cut(text: bytes, spans: list[dict], length: int) -> tuple[bytes, int, int]:
 
 def repeated_starts(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """Per document with repeats: ``doc`` and ``spans``, the starts of strings that also start earlier."""
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("whole"))
+    texts = docs.select(document(key, text).alias("doc"), F.col(text).alias("whole"))
     ddl = "runs array<struct<anchor: bigint, bytes: bigint, first: int, last: int>>"
     cut = with_arrow_columns(texts, {"whole": "string"}, ddl,
                              lambda t: [_structs([runs(x or b"", length) for x in utf8(t)], RUN)], drop=("whole",))
@@ -131,12 +131,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     A byte goes if it lies in a string of ``length`` UTF-8 bytes that also
     starts earlier: in a document with a smaller ``key``, or before in the same
-    one, overlapping or not.  A null text counts as empty.  Rows that share a
-    key are no repeats of each other.
+    one, overlapping or not.  Documents without a key come last, and a hash of
+    the text orders texts under one key.  A null text counts as empty.  Rows with
+    the same key and text are no repeats of each other.
     """
     spans = written(repeated_starts(docs, key, text, length), "repeats").select(
         F.col("doc").alias("__doc"), F.col("spans").alias("__spans"))
-    marked = docs.join(spans, docs[key] == F.col("__doc"), "left").drop("__doc")
+    marked = docs.join(spans, document(key, text) == F.col("__doc"), "left").drop("__doc")
 
     def cut(whole: pa.Array, gone: pa.Array) -> list:
         rows = [_cut(t, s, length) if t and s else (t or b"", 0, 0)

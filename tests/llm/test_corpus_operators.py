@@ -210,6 +210,18 @@ def test_strings_that_start_earlier_are_removed(docs, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_texts_under_one_id_are_cut_apart(spark):
+    passage = "\n".join(" ".join(f"line{i}word{k}" for k in range(15)) for i in range(4))
+    rows = [(1, passage), (2, "own\n" + passage), (2, "short"), (None, "late\n" + passage), (None, "brief"), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = lines.without_repeated_lines(table).collect()
+    assert sorted((r.text or "", r.removed_lines) for r in cut) == [
+        ("", 0), ("brief", 0), ("late", 4), (passage, 0), ("own", 4), ("short", 0)]
+    left = repeats.without_repeats(table).collect()
+    assert sorted((bytes(r.kept).decode(), r.n_removed) for r in left) == [
+        ("", 0), ("brief", 0), ("late", len(passage) + 1), (passage, 0), ("own\n", len(passage)), ("short", 0)]
+
+
 def test_urls_follow_rules_then_the_list(spark):
     pages = spark.createDataFrame([(1, "https://A.example.org/es/1?x"), (2, "http://example.org/en/12"), (3, "ftp://x.org"),
                                    (4, "https://www.bad.net/p/9.html#top"), (5, "https://fine.net/"), (6, None), (7, "bad.net/p/9"),
