@@ -14,7 +14,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.frames import utf8, with_arrow_columns, written
@@ -128,13 +128,21 @@ def lessons(examples: list[tuple[list[dict], list[dict]]], seed: int = 1) -> tup
     return np.array(rows, dtype=np.int64).reshape(-1, WINDOW), np.array(tags, dtype=np.int64).reshape(-1, WINDOW)
 
 
-def private_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", most_examples: int = 2_000) -> DataFrame:
+def drawn(pieces: Column, key: Column, most: int) -> Column:
+    """At most ``most`` windows from anywhere in a text, others for each ``key``."""
+    mixed = F.sort_array(F.transform(pieces, lambda p: F.struct(F.xxhash64(key, p).alias("order"), p.alias("piece"))))
+    return F.transform(F.slice(mixed, 1, most), lambda m: m["piece"])
+
+
+def private_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", most_examples: int = 2_000,
+                  most_windows: int = 4) -> DataFrame:
     """Per document: ``key``, ``usual`` (spans of the patterns) and ``added`` (those of the tagger).
 
     A span has a kind (an index into ``KINDS``), its first character and its
     end.  The tagger learns from at most ``most_examples`` documents with
-    windows, taken by a hash of the key.  A null text has no spans; repeated
-    rows are searched alike.  Added spans never overlap those of the patterns.
+    windows, taken by a hash of the key, and from at most ``most_windows`` windows
+    of each, drawn from the whole text.  All windows are searched.  A null text
+    has no spans; repeated rows are searched alike.  Added spans never overlap those of the patterns.
     """
     def search(texts: pa.Array) -> list:
         whole = [(t or b"").decode("utf-8", "replace") for t in utf8(texts)]
@@ -145,7 +153,7 @@ def private_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", most
                                        f"usual array<{SPAN}>, pieces array<{PIECE}>", search, drop=(text,)),
                     "private-windows")
     sample = (known.where(F.size("pieces") > 0).orderBy(F.xxhash64(key), key).limit(most_examples)
-              .select(F.slice("pieces", 1, 4).alias("pieces"), "usual").collect())
+              .select(drawn(F.col("pieces"), F.col(key), most_windows).alias("pieces"), "usual").collect())
     tagger = Tagger(len(KINDS) + 1)
     tagger.train(*lessons([([p.asDict() for p in r["pieces"]], [s.asDict() for s in r["usual"]]) for r in sample]))
 

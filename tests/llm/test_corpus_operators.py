@@ -288,6 +288,16 @@ def test_personal_data_in_odd_documents(spark, docs, no_docs):
     assert private_data.private_spans(no_docs).count() == 0
 
 
+def test_the_tagger_learns_from_whole_documents(spark, monkeypatch):
+    seen, lessons = [], private_data.lessons
+    monkeypatch.setattr(private_data, "lessons", lambda examples: seen.extend(examples) or lessons(examples))
+    # the addresses are made up for the test
+    text = "".join(f"{'plain words ' * 10}name{i}@host.example " for i in range(40))
+    private_data.private_spans(spark.createDataFrame([(i, f"{i} {text}") for i in range(10)], "doc_id long, text string"), most_windows=3)
+    places = [p["at"] for found, _ in seen for p in found]
+    assert len(places) == 30 and min(places) < len(text) / 3 and max(places) > 2 * len(text) / 3
+
+
 def test_near_copies_go_and_other_documents_without_an_id_stay(spark):
     import corpus_pipeline
     one, two, three = (" ".join(f"{w}{i}" for i in range(100)) for w in "abc")
