@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm import (benchmarks, host_rules, lines, near_copies, pieces, private_data, quality, repeats,
-                         shards, urls)
+                         shards, token_counts, urls, whitening)
 from jobtide.sources.tables import read_table
 
 SHARDS = 40
@@ -23,9 +23,12 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 BLOCKED_HOST_TERMS = "adult|casino|porn|spam"
 
 
-def model_file() -> str:
-    """The tokenizer model in the folder that the environment names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+MOST_TOKENS = 2048
+
+
+def model_file(name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +98,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(
             ":", F.get(kinds, s["kind"]), s["first"].cast("string"), s["last"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("usual", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(private_data.KINDS)]
+    def count(kind):
+        return F.size(F.filter("usual", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{k}") for i, k in enumerate(private_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("usual")), 256).alias("base_sha256"),
                         listed(F.concat("usual", "added")).alias("spans"))
 
@@ -105,3 +110,17 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats strings of 100 bytes, and a digest of what is left."""
     left = repeats.without_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's four principal components, with unit variance."""
+    found = whitening.whitened(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size in bytes and lower-case tokens, and whether it is too long for one context."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    merges = token_counts.load_merges(model_file("word_bpe_49k.json"))
+    counted = token_counts.with_token_counts(docs, merges, drop=("text",))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
