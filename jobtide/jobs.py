@@ -19,7 +19,7 @@ JOB_NAMES = [
     "daily_first_load", "unnest_daily_outer", "daily_incremental_load", "daily_incremental_by_job",
     "daily_incremental_not_in", "daily_merge_by_job", "daily_catch_up_replay", "daily_fanout_report",
     "daily_line_dedup", "daily_batch_validation", "daily_load_summary", "daily_stream_load",
-    "page_audit", "page_completeness", "page_postings", "daily_land_ndjson", "daily_load",
+    "page_audit", "page_completeness", "page_postings", "daily_land_ndjson", "daily_load", "daily_autotyped_load",
     "historic_transform", "historic_fanout_report", "historic_ingest", "historic_ingest_line_rewrite",
     "historic_replace_year", "historic_end_to_end", "historic_declared_load", "historic_inferred_load",
     "export_malformed_lines", "export_field_profile", "export_duplicate_postings", "sanitize_lines",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.convert import try_iso_timestamp
+from jobtide.operators.json_layout import common_type, field_tree, filled, layout, typed
 from jobtide.operators.unnest import length_or_zero
 from jobtide.plans.daily import catch_up
 from jobtide.schemas import DAILY_RECORD_DDL
@@ -159,6 +160,39 @@ def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily(spark, read_table(spark, tables_dir, "api_pages"), workspace, target)
 
 
+def load_detected(spark: SparkSession, pages: DataFrame, workspace: str) -> DataFrame:
+    """Load each run date's postings with column types detected from all of its values.
+
+    Records are landed as NDJSON; ``<workspace>/landing`` is then replaced with
+    one run date after the other, in order, and so holds the last one in the end.
+    Returns the layout: per run date and field path, ``type``, ``arrays`` (how
+    deep the field is in arrays) and ``filled``, its number of values.
+    """
+    landed = f"{workspace}/ndjson"
+    land_ndjson(page_records(pages), landed, pages)
+    records = (spark.read.schema("value STRING, run_date DATE").text(landed)
+               .select("run_date", F.try_parse_json("value").alias("record")))
+    found = replace_table(layout(records, ["run_date"], "record").select(
+        "run_date", "path", common_type().alias("type"), "arrays", filled().alias("filled")), f"{workspace}/layout")
+    found = spark.read.parquet(found)
+    fields: dict = {}
+    for row in found.collect():  # one row per field and day
+        fields.setdefault(row["run_date"], []).append(row)
+    for run_date, rows in sorted(fields.items()):
+        record = typed(F.col("record"), field_tree(rows))
+        replace_table(records.where(F.col("run_date") == F.lit(run_date))
+                      .select("run_date", record.alias("posting")).select("run_date", "posting.*"),
+                      f"{workspace}/landing")
+    return found
+
+
+def daily_autotyped_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the saved pages day by day with detected types; returns the table layout of each day."""
+    found = load_detected(spark, read_table(spark, tables_dir, "api_pages"), run_dir(spark, "daily-autotyped"))
+    return found.select("run_date", F.array_join("path", ".").alias("path"), "type",
+                        (F.col("arrays") > 0).alias("repeated"), "filled")
+
+
 # --- the same results in SQL (DuckDB, tables registered as views under their names) ---
 
 _PARSED_PAGES_SQL = """
