@@ -100,5 +100,8 @@ def contains_word(c: Column, word: str) -> Column:
 
 
 def alnum_tokens(c: Column) -> Column:
-    """Maximal runs of letters and digits, lower-cased, as an array."""
-    return F.regexp_extract_all(F.lower(c), F.lit(f"[{ALNUM}]+"), 0)
+    """Maximal runs of letters and digits, each lower-cased, as an array.
+
+    Lower-casing comes last: it turns some letters into a letter and a mark.
+    """
+    return F.transform(F.regexp_extract_all(c, F.lit(f"[{ALNUM}]+"), 0), lambda t: F.lower(t))

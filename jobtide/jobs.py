@@ -32,7 +32,7 @@ JOB_NAMES = [
     "posting_sample_by_category", "historic_dashboard_counts", "skill_counts_by_year", "skill_pairs",
     "top_skills_approx", "year_over_year_categories", "source_share_by_year", "salary_by_category",
     "salary_percentiles_approx", "cross_source_duplicates", "company_skill_similarity",
-    "near_duplicate_postings", "skill_mentions_in_daily", "unified_postings", "salary_text_parse",
+    "near_duplicate_postings", "deduplicated_vacancies", "skill_mentions_in_daily", "unified_postings", "salary_text_parse",
     "title_normalization", "category_classifier", "salary_estimator", "posting_topic_clusters",
 ]
 

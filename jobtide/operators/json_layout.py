@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.convert import try_iso_timestamp
-from jobtide.session import run_dir
+from jobtide.sinks.files import stored
 
 KINDS = ["RECORD", "BOOLEAN", "INTEGER", "LONG_INTEGER", "FLOAT", "TIMESTAMP", "STRING"]
 INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
@@ -50,13 +50,12 @@ def json_values(records: DataFrame, keys: Sequence[str], value: str) -> DataFram
     while True:
         inside = level.lateralJoin(spark.tvf.variant_explode(F.col("nested").outer()))
         is_field = F.col("key").isNotNull()
-        path = run_dir(spark, f"json-level-{len(found)}")
-        (inside.select(*keys, F.when(is_field, F.array_append("path", F.col("key"))).otherwise(F.col("path")).alias("path"),
-                       F.when(is_field, 0).otherwise(F.col("arrays") + 1).alias("arrays"),
-                       kind_of(F.col("value")).alias("kind"), "value")
-         .withColumn("nested", F.when(F.col("kind").isin("RECORD", "ARRAY"), F.col("value"))).drop("value")
-         .write.parquet(path))
-        found.append(spark.read.parquet(path))
+        inside = inside.select(
+            *keys, F.when(is_field, F.array_append("path", F.col("key"))).otherwise(F.col("path")).alias("path"),
+            F.when(is_field, 0).otherwise(F.col("arrays") + 1).alias("arrays"),
+            kind_of(F.col("value")).alias("kind"), "value")
+        nested = F.when(F.col("kind").isin("RECORD", "ARRAY"), F.col("value"))
+        found.append(stored(inside.withColumn("nested", nested).drop("value"), f"json-level-{len(found)}"))
         level = found[-1].where(F.col("nested").isNotNull())
         if level.isEmpty():
             break

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.convert import from_epoch_millis, try_decimal, try_long
 from jobtide.functions.dates import utc_date
 from jobtide.operators.phrases import phrase_occurrences
+from jobtide.operators.families import with_families
 from jobtide.operators.similarity import near_duplicate_pairs, top_k_jaccard
 from jobtide.plans.reports import latest_versions
 from jobtide.sources.tables import read_table
@@ -173,14 +174,42 @@ def company_skill_similarity(spark: SparkSession, tables_dir: str, min_rows: int
 
 
 def near_duplicate_postings(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Pairs of historic postings with nearly the same description (exact Jaccard >= ``threshold``)."""
-    landing = _landing(spark, tables_dir)
+    """Pairs of postings of all export years with nearly the same description (exact Jaccard >= ``threshold``)."""
+    columns = ["export_year", "id", "text"]
+    landing = _landing(spark, tables_dir).select(columns).unionByName(
+        read_table(spark, tables_dir, "recent_landing").select(columns))
     pairs = near_duplicate_pairs(landing, ["export_year", "id"], "text", threshold=threshold)
     return pairs.select(F.col("a.export_year").alias("year_a"), F.col("a.id").alias("id_a"),
                         F.col("b.export_year").alias("year_b"), F.col("b.id").alias("id_b"),
                         F.col("jaccard").cast("double"))
 
 
+def vacancies(landing: DataFrame) -> DataFrame:
+    """Each advertisement with its vacancy: all advertisements joined by nearly equal texts.
+
+    A vacancy is named after its smallest (export_year, id), with the number of
+    its advertisements (``ads``) and of the boards that carried them.  One whose
+    text has no three words in a row is a vacancy of its own.
+    """
+    ads = landing.select("export_year", "id", "source", "text")
+    ads = with_families(ads, "text").select("export_year", "id", "source", "family")
+    first = F.min(F.struct("export_year", "id"))
+    whole = (ads.where("family is not null").groupBy("family")
+             .agg(first.alias("first"), F.count("*").alias("ads"), F.count_distinct("source").alias("boards")))
+    own = F.col("family").isNull()
+    return ads.join(whole, "family", "left").select(
+        "export_year", "id",
+        F.when(own, F.col("export_year")).otherwise(F.col("first.export_year")).alias("vacancy_year"),
+        F.when(own, F.col("id")).otherwise(F.col("first.id")).alias("vacancy_id"),
+        F.coalesce("ads", F.lit(1)).cast("bigint").alias("ads"),
+        F.coalesce("boards", F.col("source").isNotNull().cast("bigint")).alias("boards"))
+
+
+def deduplicated_vacancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertisements of the later exports, copied or edited ones counted as one vacancy."""
+    return vacancies(read_table(spark, tables_dir, "recent_landing"))
+
+
 def skill_mentions_in_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed daily postings mentioning each skill of the historic tag vocabulary."""
     landing = _landing(spark, tables_dir)

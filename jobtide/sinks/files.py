@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.session import run_dir
+
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows grouped by partition value before a partitioned write.
@@ -35,6 +37,16 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared work root and read back.
+
+    Later steps start from the finished files, also after an executor is lost.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Add ``df``'s rows to the Parquet table at ``path``."""
     w = rebalanced(df, partition_by).write.mode("append")

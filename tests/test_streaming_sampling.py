@@ -103,7 +103,8 @@ def _shingles(text):
 
 def test_near_duplicates_against_brute_force(spark):
     d = tables("sf0.01")
-    rows = read_table(spark, d, "historic_landing").select("export_year", "id", "text").collect()
+    rows = [r for t in ("historic_landing", "recent_landing")
+            for r in read_table(spark, d, t).select("export_year", "id", "text").collect()]
     sets = {(x.export_year, x.id): _shingles(x.text) for x in rows if x.text is not None}
     sets = {k: v for k, v in sets.items() if v}
     keys = sorted(sets)
