@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from jobtide.session import run_dir
 from jobtide.sinks.daily_target import DailyTarget
-from jobtide.sinks.files import replace_partitions
 from jobtide.sources.tables import read_table, table_path
-from jobtide.streaming.daily_stream import drain, landed_schema, start_daily_stream
+from jobtide.streaming.daily_stream import drain, land, landed_schema, start_daily_stream
 
 
 def daily_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def daily_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = run_dir(spark, "daily-stream")
     lines = read_table(spark, tables_dir, "daily_postings")
-    replace_partitions(lines, f"{work}/landed", ["run_date"])
+    land(lines, f"{work}/landed")
     target = DailyTarget(spark, f"{work}/target", base_path=table_path(tables_dir, "job_stage"))
     query = start_daily_stream(spark, f"{work}/landed", landed_schema(lines), target,
                                f"{work}/checkpoint")

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from jobtide.plans import daily, historic_reports as hr, reports as r, streaming_jobs as sj
 from jobtide.session import run_dir
 from jobtide.sinks.daily_target import DailyTarget
-from jobtide.sinks.files import replace_partitions
 from jobtide.sources.tables import read_table, table_path
-from jobtide.streaming.daily_stream import drain, landed_schema, start_daily_stream
+from jobtide.streaming.daily_stream import drain, land, landed_schema, start_daily_stream
 from tests.conftest import tables
 from tests.oracle import rows_of_spark, rows_of_sql
 
@@ -28,23 +27,24 @@ def test_stream_equals_batch_replay(spark, scale):
     assert Counter(rows_of_spark(streamed)) == Counter(rows_of_spark(target.read()))
 
 
-def test_stream_restart_reads_only_new_files(spark):
+def test_stream_restart_reads_only_new_dates(spark):
+    """Small batches, many files per run date and a restart in between give the replay's target."""
     d = tables("sf0.01")
     lines = read_table(spark, d, "daily_postings")
-    dates = sorted(x[0] for x in lines.select("run_date").distinct().collect())
-    cut = dates[len(dates) // 2]
+    dates = sorted(x[0] for x in lines.select("run_date").distinct().collect())[-40:]
+    lines = lines.where(F.col("run_date") >= dates[0])
     work = run_dir(spark, "test-stream")
     target = DailyTarget(spark, f"{work}/target", base_path=table_path(d, "job_stage"))
-    replace_partitions(lines.where(F.col("run_date") <= cut), f"{work}/landed", ["run_date"])
-    drain(start_daily_stream(spark, f"{work}/landed", landed_schema(lines), target, f"{work}/ckpt"))
-    first_loads = {x[0] for x in target.loads().select("load").distinct().collect()}
-    replace_partitions(lines.where(F.col("run_date") > cut), f"{work}/landed", ["run_date"])
-    q = start_daily_stream(spark, f"{work}/landed", landed_schema(lines), target, f"{work}/ckpt")
-    drain(q)
-    read_again = sum(p["numInputRows"] for p in q.recentProgress)
-    assert read_again == lines.where(F.col("run_date") > cut).count()
-    all_loads = {x[0] for x in target.loads().select("load").distinct().collect()}
-    assert first_loads < all_loads or first_loads == all_loads
+    for part in (dates[:20], dates[20:]):
+        for some in (part[:9], part[9:10], part[10:]):
+            with_files = lines.where(F.col("run_date").isin(some)).repartition(5)
+            spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+            land(with_files, f"{work}/landed")
+            spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+        query = start_daily_stream(spark, f"{work}/landed", landed_schema(lines), target, f"{work}/ckpt",
+                                   max_arrivals_per_trigger=1)
+        drain(query)
+        assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [9, 1, 10]
     replay = DailyTarget(spark, run_dir(spark, "test-replay"), base_path=table_path(d, "job_stage"))
     daily.catch_up(replay, lines)
     assert Counter(rows_of_spark(target.read())) == Counter(rows_of_spark(replay.read()))
@@ -116,7 +116,7 @@ def test_near_duplicates_against_brute_force(spark):
                 j = inter / len(sets[a] | sets[b])
                 if j >= 0.7:
                     truth[(a, b)] = j
-    got = {((y1, i1), (y2, i2)): j for y1, i1, y2, i2, j in rows_of_spark(hr.near_duplicate_postings(spark, d))}
+    got = {((y1, i1), (y2, i2)): j for y1, i1, y2, i2, j in hr.near_duplicate_postings(spark, d).collect()}
     high = [p for p, j in truth.items() if j >= 0.9]
     assert sum(p in got for p in high) >= 0.95 * len(high)
     for p, j in got.items():
