@@ -42,6 +42,40 @@ def rewrite_json_keys(c: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_TOKEN), F.lit(0)), rewritten), "")
 
 
+def without_null_fields(c: Column) -> Column:
+    """JSON text without the fields that are null, at every depth; nulls in arrays stay.
+
+    The input is compact JSON, as Spark writes it.  A null field is a key with
+    ``null`` behind it; the comma after it goes too, or else the one before it.
+    """
+    def joined(tokens: Column) -> Column:
+        def kept(token: Column, i: Column) -> Column:
+            is_null = F.coalesce(F.get(tokens, i + 1).startswith("null"), F.lit(False))
+            after_key = F.coalesce(F.get(tokens, i - 1).endswith('":'), F.lit(False))
+            return (F.when(token.startswith('"'), F.when(token.endswith(":") & is_null, "").otherwise(token))
+                    .when(after_key, F.regexp_replace(token, "^null,?", "")).otherwise(token))
+        return F.array_join(F.transform(tokens, kept), "")
+
+    def tokens(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+
+    cleaned = F.transform(F.array(tokens(c)), joined)[0]
+    mended = F.array_join(F.transform(tokens(cleaned), lambda t: F.when(t.startswith('"'), t)
+                                      .otherwise(F.replace(t, F.lit(",}"), F.lit("}")))), "")
+    return F.when(c.contains(":null"), mended).otherwise(c)
+
+
+def unwrapped(value: Column) -> Column:
+    """A VARIANT value without extended-JSON wrappers: objects whose only field starts with '$'."""
+    def inner(v: Column) -> Column:
+        fields = F.try_variant_get(v, "$", "map<string,variant>")
+        only = (F.size(fields) == 1) & F.map_keys(fields)[0].startswith("$")
+        return F.when(only, F.map_values(fields)[0]).otherwise(v)
+
+    wrappers = F.regexp_count(F.to_json(value), F.lit(r'\{"\$'))
+    return F.aggregate(F.sequence(F.lit(0), F.coalesce(wrappers, F.lit(0))), value, lambda v, _: inner(v))
+
+
 def check_unique_keys(original: Column, rewritten: Column) -> Column:
     """The rewritten JSON, or a job failure if two keys of one object collided.
 

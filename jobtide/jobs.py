@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.plans import (cleaning, daily, exports, historic, historic_reports, learning, market, pages,
-                           reports, streaming_jobs)
+from jobtide.plans import (cleaning, daily, export_tables, exports, historic, historic_reports, learning,
+                           market, pages, reports, streaming_jobs)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [daily, pages, historic, exports, cleaning, reports, historic_reports, market, learning,
-            streaming_jobs]
+            streaming_jobs, export_tables]
 
 # Functions of the plan modules that are jobs: (spark, tables_dir) -> DataFrame.
 JOB_NAMES = [
@@ -22,6 +22,7 @@ JOB_NAMES = [
     "page_audit", "page_completeness", "page_postings", "daily_land_ndjson", "daily_load", "daily_autotyped_load",
     "historic_transform", "historic_fanout_report", "historic_ingest", "historic_ingest_line_rewrite",
     "historic_replace_year", "historic_end_to_end", "historic_declared_load", "historic_inferred_load",
+    "historic_drift_load", "export_typed_load",
     "export_malformed_lines", "export_field_profile", "export_duplicate_postings", "sanitize_lines",
     "sanitize_field_names", "strip_html_contents", "convert_historic_types", "impute_defaults",
     "serialize_ndjson", "filter_location", "keyword_search", "dashboard_counts", "category_level_matrix",

@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.convert import try_iso_timestamp
+from jobtide.session import settings
 from jobtide.sinks.files import stored
 
 KINDS = ["RECORD", "BOOLEAN", "INTEGER", "LONG_INTEGER", "FLOAT", "TIMESTAMP", "STRING"]
+# else a stored 1 may come back as 1.0 because of other values beside it
+AS_WRITTEN = {"spark__sql__variant__inferShreddingSchema": "false"}
 INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 
 
@@ -55,7 +58,8 @@ def json_values(records: DataFrame, keys: Sequence[str], value: str) -> DataFram
             F.when(is_field, 0).otherwise(F.col("arrays") + 1).alias("arrays"),
             kind_of(F.col("value")).alias("kind"), "value")
         nested = F.when(F.col("kind").isin("RECORD", "ARRAY"), F.col("value"))
-        found.append(stored(inside.withColumn("nested", nested).drop("value"), f"json-level-{len(found)}"))
+        with settings(spark, **AS_WRITTEN):
+            found.append(stored(inside.withColumn("nested", nested).drop("value"), f"json-level-{len(found)}"))
         level = found[-1].where(F.col("nested").isNotNull())
         if level.isEmpty():
             break
@@ -140,3 +144,22 @@ def typed(value: Column, of: Field) -> Column:
         return try_iso_timestamp(text)
     kinds = {"BOOLEAN": "boolean", "INTEGER": "bigint", "FLOAT": "double"}
     return text if of.type == "STRING" else F.try_variant_get(value, "$", kinds[of.type])
+
+
+def exact_type(rows: Sequence, path: tuple = (), arrays: int = 0) -> str:
+    """The Spark type that keeps every value at a place of the records as it is.
+
+    ``rows`` have ``path``, ``arrays`` and the counts of kinds at that place,
+    ARRAY among them.  Where kinds differ, the type is VARIANT.
+    """
+    here = next((r for r in rows if tuple(r["path"]) == path and r["arrays"] == arrays), None)
+    kinds = {"STRING" if k == "TIMESTAMP" else k for k in [*KINDS, "ARRAY"] if here and here[k]} if path else {"RECORD"}
+    if kinds == {"ARRAY"}:
+        return f"array<{exact_type(rows, path, arrays + 1)}>"
+    if kinds == {"RECORD"}:
+        names = sorted({r["path"][len(path)] for r in rows if len(r["path"]) > len(path) and tuple(r["path"][:len(path)]) == path})
+        inside = [f"`{n.replace('`', '``')}`: {exact_type(rows, (*path, n))}" for n in names]
+        return f"struct<{', '.join(inside)}>" if inside else "variant"
+    simple = {"BOOLEAN": "boolean", "INTEGER": "bigint", "LONG_INTEGER": "decimal(38,0)", "FLOAT": "double",
+              "STRING": "string"}
+    return simple[kinds.pop()] if len(kinds) == 1 else "variant"
