@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.plans import (cleaning, daily, export_tables, exports, historic, historic_reports, learning,
-                           market, pages, reports, streaming_jobs)
+from jobtide.plans import (cleaning, daily, employers, export_tables, exports, historic, historic_reports,
+                           learning, market, pages, period_counts, reports, streaming_jobs)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [daily, pages, historic, exports, cleaning, reports, historic_reports, market, learning,
-            streaming_jobs, export_tables]
+            streaming_jobs, export_tables, employers, period_counts]
 
 # Functions of the plan modules that are jobs: (spark, tables_dir) -> DataFrame.
 JOB_NAMES = [
@@ -35,6 +35,7 @@ JOB_NAMES = [
     "salary_percentiles_approx", "cross_source_duplicates", "company_skill_similarity",
     "near_duplicate_postings", "deduplicated_vacancies", "skill_mentions_in_daily", "unified_postings", "salary_text_parse",
     "title_normalization", "category_classifier", "salary_estimator", "posting_topic_clusters",
+    "employer_directory", "posting_counts_any_period",
 ]
 
 
