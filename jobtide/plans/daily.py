@@ -21,8 +21,8 @@ from jobtide.operators.incremental import new_by_key, not_in_target
 from jobtide.operators.unnest import fanout, length_or_zero, unnest
 from jobtide.schemas import DAILY_TARGET_COLUMNS
 from jobtide.session import run_dir
+from jobtide.sinks.bucketed import BucketedTable
 from jobtide.sinks.daily_target import LOAD, DailyTarget
-from jobtide.sinks.versioned import VersionedTable
 from jobtide.sources.tables import read_table, table_path
 
 DAILY_COLUMNS = ["id", "run_date", "publication_date", "name", "short_name", "type",
@@ -133,19 +133,12 @@ def latest_lines(lines: DataFrame) -> DataFrame:
             .select(*lines.columns).dropDuplicates())
 
 
-def merge_by_job(stage: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert by job id: batch jobs replace all their stored rows with their latest version."""
-    batch_ids = lines.select(F.col("id").alias("job_id")).distinct()
-    kept = stage.select(*DAILY_TARGET_COLUMNS).join(batch_ids, "job_id", "left_anti")
-    return kept.unionByName(flatten_daily(latest_lines(lines)))
-
-
 def daily_merge_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge landed lines into the target by job id, publishing the result as a new version."""
-    table = VersionedTable(spark, run_dir(spark, "daily-merged"))
-    merged = merge_by_job(read_table(spark, tables_dir, "job_stage"),
-                          read_table(spark, tables_dir, "daily_postings"))
-    table.publish(merged)
+    """Merge landed lines into the target by job id; only the target's buckets with such jobs are rewritten."""
+    table = BucketedTable(spark, run_dir(spark, "daily-merged"), "job_id")
+    table.publish(read_table(spark, tables_dir, "job_stage").select(*DAILY_TARGET_COLUMNS))
+    lines = read_table(spark, tables_dir, "daily_postings")
+    table.merge(lines.select(F.col("id").alias("job_id")), flatten_daily(latest_lines(lines)))
     return table.read()
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobtide.plans import daily
 from jobtide.session import run_dir
+from jobtide.sinks.bucketed import BucketedTable
 from jobtide.sinks.daily_target import DailyTarget
 from jobtide.sources.tables import read_table, table_path
 from tests.oracle import assert_same_rows
@@ -115,17 +117,23 @@ def test_catch_up_resumes_with_same_result(spark):
     assert sorted(r.job_id for r in all_rows) == [1, 2, 4]
 
 
-def test_merge_switches_version(spark, sf001):
-    from jobtide.sinks.versioned import VersionedTable
-    table = VersionedTable(spark, run_dir(spark, "test-merge"))
-    stage = read_table(spark, sf001, "job_stage")
-    first = table.publish(stage)
-    old = spark.read.parquet(first)
-    merged = daily.merge_by_job(table.read(), read_table(spark, sf001, "daily_postings"))
-    second = table.publish(merged)
-    assert table.current_path() == second
-    assert old.count() == stage.count()  # old version still readable
-    assert spark.read.parquet(table_path(sf001, "job_stage")).count() == stage.count()
+def test_merge_rewrites_only_the_buckets_of_its_jobs(spark, sf001):
+    table = BucketedTable(spark, run_dir(spark, "test-merge"), "job_id", buckets=16)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    stage = read_table(spark, sf001, "job_stage").select("job_id", "job_name")
+    stage = stage.unionByName(spark.createDataFrame([(None, "no id"), (None, "no id")], stage.schema))
+    table.publish(stage)
+    old, before = table.read(), table.folders()
+    some = [r[0] for r in stage.where("job_id is not null").select("job_id").distinct().orderBy("job_id").limit(3).collect()]
+    keys = spark.createDataFrame([(i,) for i in [*some, -1, None]], "job_id long")
+    rows = spark.createDataFrame([(some[0], "new"), (some[0], "new"), (-1, "added")], stage.schema)
+    written = table.merge(keys, rows)
+    after = table.folders()
+    assert 0 < len(written) <= 4 and all((before.get(b) == after.get(b)) == (b not in written) for b in range(16))
+    assert Counter(map(tuple, old.collect())) == Counter(map(tuple, stage.collect()))  # the old version is still there
+    kept = [tuple(r) for r in stage.collect() if r.job_id not in some or r.job_id is None]
+    assert Counter(map(tuple, table.read().collect())) == Counter(kept + [tuple(r) for r in rows.collect()])
 
 
 def test_flattening_sizes_do_not_depend_on_ansi_mode(spark):
