@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest
 from jobtide.llm.frames import document, passing, utf8, with_arrow_columns, written
 from jobtide.operators.components import components
 
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 ROUNDS = 8  # signatures are joined in so many parts, which takes as much less disk at a time
 ODD = np.uint64(0x9E3779B97F4A7C15)
 

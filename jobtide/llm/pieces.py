@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from jobtide.llm.frames import utf8, with_arrow_columns
 
 SPACE = "▁"
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 LONGEST_REMEMBERED = 48
 
 codecs.register_error("byte_by_byte", lambda e: ("�", e.start + 1))
