@@ -170,8 +170,9 @@ def load_detected(spark: SparkSession, pages: DataFrame, workspace: str) -> Data
     """
     landed = f"{workspace}/ndjson"
     land_ndjson(page_records(pages), landed, pages)
-    records = (spark.read.schema("value STRING, run_date DATE").text(landed)
-               .select("run_date", F.try_parse_json("value").alias("record")))
+    lines = spark.read.text(landed)
+    run_date = F.col("run_date") if "run_date" in lines.columns else F.lit(None)  # where nothing has landed
+    records = lines.select(run_date.cast("date").alias("run_date"), F.try_parse_json("value").alias("record"))
     found = replace_table(layout(records, ["run_date"], "record").select(
         "run_date", "path", common_type().alias("type"), "arrays", filled().alias("filled")), f"{workspace}/layout")
     found = spark.read.parquet(found)

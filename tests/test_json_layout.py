@@ -115,3 +115,8 @@ def test_layouts_of_parts_add_up(spark):
     together = json_layout.layout(rows, [], "record")
     added = json_layout.add_up(json_layout.layout(rows, ["part"], "record"), [])
     assert sorted(map(tuple, added.collect())) == sorted(map(tuple, together.collect()))
+
+
+def test_nothing_landed_gives_no_layout(spark):
+    stored = spark.read.parquet(f"{tables('sf0.01')}/api_pages.parquet").limit(0)
+    assert pages.load_detected(spark, stored, run_dir(spark, "detected")).collect() == []
