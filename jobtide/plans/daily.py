@@ -99,7 +99,7 @@ def load_new_rows(target: DailyTarget, batch_rows: DataFrame, key: str, label: s
     a load gives the same rows; a second, differently labelled run of the same
     batch adds nothing.  Returns the rows added, read back from the target.
     """
-    current = target.key_index(key, exclude_loads=[label])
+    current = target.key_index(key, exclude_loads=[label], batch=batch_rows)
     added = new_by_key(batch_rows, current, key)
     target.write_loads(added, label=label)
     return target.loads([label]).select(*DAILY_TARGET_COLUMNS)
@@ -163,7 +163,7 @@ def catch_up(target: DailyTarget, lines: DataFrame, key: str = "publication_date
     for i in range(0, len(dates), step):
         group = [d.isoformat() for d in dates[i:i + step]]
         batch = pending.where(F.col("run_date").isin(dates[i:i + step]))
-        current = target.key_index(key, exclude_loads=group)
+        current = target.key_index(key, exclude_loads=group, batch=batch.withColumnRenamed(LINE_KEYS[key], key))
         added = flatten_daily(first_arrival_lines(batch, current, key), keep=("run_date",))
         target.write_loads(added, label_col="run_date", labels=group)
         target.mark_completed([group[-1]])

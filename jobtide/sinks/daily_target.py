@@ -27,6 +27,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.dates import utc_month
 from jobtide.schemas import DAILY_TARGET_COLUMNS, DAILY_TARGET_DDL
 from jobtide.sinks.files import append_table, replace_partitions, replace_table
 from jobtide.sources.tables import stored_or_none
@@ -34,6 +35,7 @@ from jobtide.sources.tables import stored_or_none
 LOAD = "load"
 INDEXED_KEYS = ("publication_date",)
 BASE_LABEL = "__base__"
+MONTH = "month"
 
 
 class DailyTarget:
@@ -71,8 +73,11 @@ class DailyTarget:
     def _index_path(self, key: str) -> str:
         return f"{self.root}/_keys_{key}"
 
-    def key_index(self, key: str, exclude_loads: Iterable[str] = ()) -> DataFrame:
-        """Distinct ``key`` values the target holds (column ``key``).
+    def key_index(self, key: str, exclude_loads: Iterable[str] = (), batch: DataFrame | None = None) -> DataFrame:
+        """``key`` values the target holds (column ``key``).
+
+        With ``batch``, only keys that can equal one of its ``key`` column are
+        promised: those of the same months, and NULL if the batch has NULL.
 
         For the indexed key the values come from the key index (the base
         table is indexed once, on first use); other keys scan the target.
@@ -82,13 +87,14 @@ class DailyTarget:
         if key not in INDEXED_KEYS:
             return self.read(excluded).select(key).distinct()
         path = self._index_path(key)
-        schema = f"{key} {self._key_type(key)}, {LOAD} STRING"
+        schema = f"{key} {self._key_type(key)}, {LOAD} STRING, {MONTH} DATE"
         base_path = f"{path}_base"
         parts = []
         if self.base_path:
             if not self._exists(base_path, schema):
                 base = self.spark.read.parquet(self.base_path).select(key).distinct()
-                replace_table(base.withColumn(LOAD, F.lit(BASE_LABEL)), base_path)
+                replace_table(base.select(key, F.lit(BASE_LABEL).alias(LOAD), utc_month(F.col(key)).alias(MONTH)),
+                              base_path, [MONTH])
             parts.append(self.spark.read.schema(schema).parquet(base_path))
         if self._exists(path, schema):
             loads = self.spark.read.schema(schema).parquet(path)
@@ -100,6 +106,11 @@ class DailyTarget:
         index = parts[0]
         for p in parts[1:]:
             index = index.unionByName(p)
+        if batch is not None:
+            # one value per calendar month
+            months = [r[0] for r in batch.select(utc_month(F.col(key))).distinct().collect()]
+            among = F.col(MONTH).isin([m for m in months if m is not None])
+            index = index.where(among | F.col(MONTH).isNull() if None in months else among)
         return index.select(key)
 
     @staticmethod
@@ -133,7 +144,7 @@ class DailyTarget:
                 # an append-only table, not partitioned by label: one small write
                 # per load; a rewritten label's old entries are identical keys
                 keys = self.loads(written).select(key, LOAD).distinct()
-                append_table(keys, self._index_path(key))
+                append_table(keys.withColumn(MONTH, utc_month(F.col(key))), self._index_path(key), [MONTH])
 
     # -- progress ------------------------------------------------------------
     def completed(self) -> list[str]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtide.plans.daily import DAILY_COLUMNS, first_arrival_lines, flatten_daily
+from jobtide.plans.daily import DAILY_COLUMNS, LINE_KEYS, first_arrival_lines, flatten_daily
 from jobtide.sinks.daily_target import DailyTarget
 from jobtide.sinks.files import replace_partitions
 
@@ -52,7 +52,7 @@ def load_batch(target: DailyTarget, landed_dir: str, schema, key: str = "publica
         # keep it so the source files are read once per micro-batch
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            current = target.key_index(key, exclude_loads=[label])
+            current = target.key_index(key, exclude_loads=[label], batch=kept.withColumnRenamed(LINE_KEYS[key], key))
             added = flatten_daily(first_arrival_lines(kept, current, key), keep=("run_date",))
             target.write_loads(added, label=label)
         finally:

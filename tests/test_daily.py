@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobtide.plans import daily
+from jobtide.schemas import DAILY_TARGET_COLUMNS
 from jobtide.session import run_dir
 from jobtide.sinks.bucketed import BucketedTable
 from jobtide.sinks.daily_target import DailyTarget
 from jobtide.sources.tables import read_table, table_path
 from tests.oracle import assert_same_rows
+from tests.test_plans import plan
 
 CASES = [
     (daily.daily_first_load, daily.FIRST_LOAD_SQL),
@@ -194,3 +197,26 @@ def test_replay_in_chunks_equals_one_pass(spark, sf001):
     b = rows_of_spark(daily.catch_up(chunked, lines, dates_per_job=40))
     from collections import Counter
     assert Counter(a) == Counter(b) and a
+
+
+def test_a_load_reads_only_the_key_months_of_its_batch(spark):
+    days = [dt.datetime(2023, 12, 31, 23, 59, 59, 999999), dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 29, 12), None]
+    stored = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "job_id BIGINT, publication_date TIMESTAMP")
+    missing = [F.lit(None).cast("string").alias(c) for c in DAILY_TARGET_COLUMNS[2:]]
+    base = f"{run_dir(spark, 'test-months')}/base"
+    stored.select("*", *missing).write.parquet(base)
+    target = DailyTarget(spark, run_dir(spark, "test-months"), base_path=base)
+    target.write_loads(stored.where("job_id = 1").select("*", *missing), label="first")
+
+    def held(*batch):
+        index = target.key_index("publication_date", batch=spark.createDataFrame([(d,) for d in batch], "publication_date TIMESTAMP"))
+        return plan(index), {r[0] for r in index.collect()}
+
+    shown, keys = held(dt.datetime(2024, 1, 31))
+    assert keys == {days[1]}
+    scans = [line for line in shown.splitlines() if "PartitionFilters" in line]
+    assert len(scans) == 2 and all(re.search(r"PartitionFilters: \[[^\]]*month#\d+ (=|IN) ", line) for line in scans)
+    assert held(None)[1] == {None}
+    assert held(days[0], None)[1] == {days[0], None}
+    assert held()[1] == set()
+    assert {r[0] for r in target.key_index("publication_date").collect()} == set(days)
