@@ -14,7 +14,9 @@ the best connected.  If one of two sets is not similar to the centre, the two
 can be similar only if they differ from the centre in the same shingles, and in
 about half of the other's differences.  So the first half of every set's
 differences from the centre, edits first, is joined with those of the sets that
-missed it.
+missed it.  Each set also has a parity sketch: 256 bits, each flipped by every
+shingle that falls on it.  Two sketches differ in at most as many bits as their
+sets do in shingles, so the join drops pairs whose sketches are too far apart.
 A large group of near copies thus costs about as many comparisons as it has
 members, and no link is lost.
 """
@@ -32,6 +34,8 @@ from jobtide.operators.components import components
 
 REMEMBERED = 100_000
 ROUNDS = 8  # signatures are joined in so many parts, which takes as much less disk at a time
+SKETCH_BITS = 256
+SKETCH = [f"parity{i}" for i in range(SKETCH_BITS // 64)]
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,6 +106,14 @@ def signatures(shingle_set: np.ndarray, percent: int, sizes: list[tuple[int, int
     return np.concatenate(made) if made else np.empty(0, dtype=np.uint64)
 
 
+def parities(shingle_sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The parity sketches of sets: one array for each 64 bits."""
+    odd = [np.bincount((s >> np.uint64(40)).astype(np.int64) & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
+           for s in shingle_sets]
+    bits = np.array(odd, dtype=np.uint8).reshape(len(odd), SKETCH_BITS)
+    return list(np.packbits(bits, axis=1).view(np.int64).T)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     flat = np.concatenate(arrays).view(np.int64) if arrays else np.empty(0, dtype=np.int64)
@@ -114,15 +126,17 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Shingles that ``b`` lacks come first, as edits are rarer than what they
     replace.  ``n`` counts all differences, and ``shorter`` is by how many shingles
     ``a`` has fewer.  Half of a shingle's hash is enough
-    in the list: a chance match only adds a pair to compare.
+    in the list: a chance match only adds a pair to compare.  ``size`` and the
+    parity sketch are those of ``a``.
     """
-    first = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"))
+    first = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"), *SKETCH)
     second = sets.select(F.col("same").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     free = F.floor(F.size("x") * (100 - percent) / percent).cast("int") + 1
     listed = F.slice(F.concat(F.sort_array(F.array_except("x", "y")), F.sort_array(F.array_except("y", "x"))), F.lit(1), free)
     return (pairs.join(first, "a").join(second, "b")
-            .select("a", "b", (F.size("x") + F.size("y") - 2 * common).alias("n"),
+            .select("a", "b", F.size("x").alias("size"), *SKETCH,
+                    (F.size("x") + F.size("y") - 2 * common).alias("n"),
                     (F.size("y") - F.size("x")).alias("shorter"),
                     (100 * common >= percent * (F.size("x") + F.size("y") - common)).alias("similar"),
                     F.transform(listed, lambda d: F.shiftright(d, 32).cast("int")).alias("differences")))
@@ -135,13 +149,18 @@ def _through_differences(spokes: DataFrame, percent: int) -> DataFrame:
     sum of the other's differences and r times what it is shorter than the centre.  They also share all of their own
     differences but for (100 - percent) / percent of their size.  So, in one
     order for all, they share one of the first differences, once as many less
-    one as they must share are left out at the end.
+    one as they must share are left out at the end.  Pairs whose sketches differ in
+    more bits than similar sets can in shingles are left out.
     """
     missed = spokes.where("not similar").select("b").distinct()
-    each = spokes.join(missed, "b").select("a", "b", "similar", "n", "shorter", F.posexplode("differences").alias("place", "shingle"))
+    each = spokes.join(missed, "b").select("a", "b", "similar", "n", "shorter", "size", *SKETCH, F.posexplode("differences").alias("place", "shingle"))
     shared = F.floor(((100 + percent) * F.col("n") + (100 - percent) * F.col("shorter")) / (2 * (100 + percent))) + 1
-    early = each.where(F.col("place") <= F.col("n") - shared).select("b", "shingle", F.col("a").alias("other"))
-    return (each.where("not similar").join(early, ["b", "shingle"]).where("a != other")
+    early = each.where(F.col("place") <= F.col("n") - shared).select(
+        "b", "shingle", F.col("a").alias("other"), F.col("size").alias("other_size"),
+        *[F.col(c).alias(f"other_{c}") for c in SKETCH])
+    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SKETCH), F.lit(0))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("other_size"))
+    return (each.where("not similar").join(early, ["b", "shingle"]).where((F.col("a") != F.col("other")) & near)
             .select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct())
 
 
@@ -188,10 +207,15 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     pairs = (members.join(centre, "signature").where("same != centre")
              .select(F.col("same").alias("a"), F.col("centre").alias("b")).distinct())
 
+    def describe_again(texts: pa.Array) -> list:
+        sets = [shingles(t or b"", words) for t in utf8(texts)]
+        return [_lists(sets), *parities(sets)]
+
     wanted = first.join(members.select("same").distinct(), "same")
     sets = written(with_arrow_columns(
-        texts.join(wanted, "doc").dropDuplicates(["same"]), {"whole": "string"}, "shingles array<bigint>",
-        lambda t: [_lists([shingles(x or b"", words) for x in utf8(t)])], drop=("doc", "whole")), "near-sets")
+        texts.join(wanted, "doc").dropDuplicates(["same"]), {"whole": "string"},
+        ", ".join(["shingles array<bigint>", *[f"{c} bigint" for c in SKETCH]]), describe_again, drop=("doc", "whole")),
+        "near-sets")
     spokes = written(_compared(pairs, sets, percent), "near-spokes")
     others = _compared(_through_differences(spokes, percent), sets, percent)
     groups = components(written(spokes.unionByName(others).where("similar").select("a", "b"), "near-links"))
