@@ -61,10 +61,10 @@ def _bits(address: Column) -> tuple[Column, list[Column]]:
 
 
 def bloom_filter(listed: DataFrame, address: str) -> DataFrame:
-    """The filter's blocks that hold a bit: ``block`` and four words."""
+    """The filter's blocks that hold a bit: ``__block`` and four words."""
     block, bits = _bits(F.col(address))
-    return (listed.select(block.alias("block"), *[b.alias(f"w{i}") for i, b in enumerate(bits)])
-            .groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(WORDS)]))
+    return (listed.select(block.alias("__block"), *[b.alias(f"__w{i}") for i, b in enumerate(bits)])
+            .groupBy("__block").agg(*[F.bit_or(f"__w{i}").alias(f"__w{i}") for i in range(WORDS)]))
 
 
 def judged_urls(pages: DataFrame, listed: DataFrame, rules: Iterable[tuple[str, str]], url: str = "url") -> DataFrame:
@@ -82,10 +82,10 @@ def judged_urls(pages: DataFrame, listed: DataFrame, rules: Iterable[tuple[str,
     addresses = listed.toDF("__address").where(F.col("__address").isNotNull()).distinct()
     block, bits = _bits(F.col("__address"))
     filled = bloom_filter(addresses, "__address")
-    all_set = reduce(lambda a, b: a & b, [F.col(f"w{i}").bitwiseAND(b) == b for i, b in enumerate(bits)])
-    probed = (found.withColumn("block", block).join(F.broadcast(filled), "block", "left")
+    all_set = reduce(lambda a, b: a & b, [F.col(f"__w{i}").bitwiseAND(b) == b for i, b in enumerate(bits)])
+    probed = (found.withColumn("__block", block).join(F.broadcast(filled), "__block", "left")
               .withColumn("__maybe", F.col("__by").isNull() & F.coalesce(all_set, F.lit(False)))
-              .drop("block", *[f"w{i}" for i in range(WORDS)]))
+              .drop("__block", *[f"__w{i}" for i in range(WORDS)]))
     free = probed.where(~F.col("__maybe")).withColumn("__listed", F.lit(False))
     checked = (probed.where("__maybe").join(addresses.withColumn("__hit", F.lit(True)), "__address", "left")
                .withColumn("__listed", F.coalesce("__hit", F.lit(False))).drop("__hit"))
