@@ -11,8 +11,9 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,41 +72,53 @@ def _paths(value, prefix: str, out: set) -> None:
 
 
 def _profile_batches(batches):
-    for pdf in batches:
-        years, paths, kinds = [], [], []
-        for year, line in zip(pdf["export_year"], pdf["line"]):
-            found: set = set()
-            record = _DECODER.decode(line)
-            for k, v in record.items():
-                _paths(v, k, found)
-            for p, kind in found:
-                years.append(year)
-                paths.append(p)
-                kinds.append(kind)
-        yield pd.DataFrame({"export_year": pd.Series(years, dtype="Int32"),
-                            "path": paths, "kind": kinds})
+    """Counts of (year, path, kind) over the lines of a task; handed on whenever there are many."""
+    counts: Counter = Counter()
+    for batch in batches:
+        for start in range(0, batch.num_rows, PROFILE_ROWS):
+            part = batch.slice(start, PROFILE_ROWS)
+            for year, line in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                found: set = set()
+                for k, v in _DECODER.decode(line).items():
+                    _paths(v, k, found)
+                counts.update((year, *pair) for pair in found)
+                if len(counts) >= PROFILE_PATHS:
+                    yield _counted(counts)
+                    counts.clear()
+    if counts:
+        yield _counted(counts)
+
+
+def _counted(counts: Counter) -> pa.RecordBatch:
+    years, paths, kinds = zip(*counts, strict=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(years, pa.int32()), pa.array(paths, pa.string()), pa.array(kinds, pa.string()),
+         pa.array(counts.values(), pa.int64())], names=_PROFILE_SCHEMA.names)
 
 
 # only the kind of a number matters, and integers of any length can be read this way
+PROFILE_ROWS = 256  # lines taken out of an Arrow batch at a time
+PROFILE_PATHS = 20_000  # counts that a task keeps
 _DECODER = json.JSONDecoder(parse_int=float)
 
 _PROFILE_SCHEMA = T.StructType([T.StructField("export_year", T.IntegerType()),
                                 T.StructField("path", T.StringType()),
-                                T.StructField("kind", T.StringType())])
+                                T.StructField("kind", T.StringType()),
+                                T.StructField("lines", T.LongType())])
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """(export_year, path, kind, lines) over the export lines that are JSON objects.
 
     Walking a JSON value of unknown shape is recursive, which SQL expressions
-    cannot do, so each task walks its lines in Arrow batches and emits the
-    distinct (path, kind) pairs per line; Spark then counts them with a
-    map-side-combined aggregation.
+    cannot do, so each task walks its lines, a few at a time, and counts the
+    distinct (path, kind) pairs of each; Spark adds the counts up.  A task holds
+    a bounded number of lines and counts, however many lines it reads.
     """
     records = (lines.where(is_json_object(F.col("line")))
                .select(export_year(F.col("file_name")).alias("export_year"), "line"))
-    pairs = records.mapInPandas(_profile_batches, _PROFILE_SCHEMA)
-    return pairs.groupBy("export_year", "path", "kind").agg(F.count(F.lit(1)).alias("lines"))
+    counts = records.mapInArrow(_profile_batches, _PROFILE_SCHEMA)
+    return counts.groupBy("export_year", "path", "kind").agg(F.sum("lines").alias("lines"))
 
 
 def export_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

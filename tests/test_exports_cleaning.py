@@ -149,3 +149,12 @@ def test_convert_types_counts_failures(spark):
     row = typed.where("id = 1").first()
     assert row.salary_value == 55000.0
     assert row.posted_time == dt.datetime(2020, 10, 1, 0, 0, 0, 123000)
+
+
+def test_field_profile_hands_on_counts_not_lines():
+    import pyarrow as pa
+
+    from jobtide.plans.exports import _profile_batches
+    batch = pa.RecordBatch.from_pydict({"export_year": pa.array([2021] * 1000, pa.int32()), "line": ['{"a":{"b":1}}'] * 1000})
+    rows = [r for made in _profile_batches(iter([batch, batch])) for r in made.to_pylist()]
+    assert sorted((r["path"], r["kind"], r["lines"]) for r in rows) == [("a", "object", 2000), ("a.b", "number", 2000)]
