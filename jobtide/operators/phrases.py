@@ -18,7 +18,7 @@ A phrase of symbols only, such as '++', lies within one piece of symbols.  Such
 pieces are cut into their substrings, which are joined with the phrases.
 
 Everything is built-in expressions plus equality joins, whose vocabulary side
-Spark broadcasts when it is small at run time.
+Spark broadcasts when it is small.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.sinks.files import stored
+
 _ALNUM = r"\p{L}\p{N}"
 _BOUNDARY = rf"(?<=[{_ALNUM}])(?=[^{_ALNUM}])|(?<=[^{_ALNUM}])(?=[{_ALNUM}])"
 _IS_WORD = rf"^[{_ALNUM}]"
@@ -59,7 +61,8 @@ def phrase_occurrences(texts: DataFrame, keys: list[str], text: str,
 
     Both sides are compared as given; lower-case them first to ignore case.
     """
-    parts = phrase_parts(phrases, phrase)
+    # stored, its size is known beforehand; else the words of all texts are shuffled before Spark finds it small
+    parts = stored(phrase_parts(phrases, phrase), "phrases")
     most, longest = parts.agg(F.coalesce(F.max("words"), F.lit(0)),
                               F.coalesce(F.max(F.when(F.col("words") == 0, F.length("phrase"))), F.lit(0))).first()
     t = texts.select(*keys, pieces(F.col(text)).alias("__p")).where(F.col("__p").isNotNull())

@@ -120,3 +120,11 @@ def test_read_ndjson_infers_timestamps_on_request(spark):
     assert isinstance(plain.schema["publication_date"].dataType, T.StringType)
     assert isinstance(typed.schema["publication_date"].dataType, T.TimestampType)
     assert typed.where("publication_date IS NULL").count() == 1
+
+
+def test_small_vocabulary_leaves_the_words_of_texts_in_place(spark):
+    from jobtide.operators.phrases import phrase_occurrences
+    texts = spark.createDataFrame([(1, "c# developer")], "id BIGINT, t STRING")
+    vocab = spark.createDataFrame([("c#",)], "phrase STRING")
+    plan = phrase_occurrences(texts, ["id"], "t", vocab)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
