@@ -117,12 +117,25 @@ def test_near_duplicates_against_brute_force(spark):
                 if j >= 0.7:
                     truth[(a, b)] = j
     got = {((y1, i1), (y2, i2)): j for y1, i1, y2, i2, j in hr.near_duplicate_postings(spark, d).collect()}
+    # equal texts are paired with the first of them, which stands for all in other pairs
+    first: dict = {}
+    for k in keys:
+        first.setdefault(frozenset(sets[k]), k)
+    rep = {k: first[frozenset(sets[k])] for k in keys}
+    assert {p for p, j in got.items() if j == 1} == {(rep[k], k) for k in keys if rep[k] != k}
     high = [p for p, j in truth.items() if j >= 0.9]
-    assert sum(p in got for p in high) >= 0.95 * len(high)
+    assert sum(rep[a] == rep[b] or tuple(sorted((rep[a], rep[b]))) in got for a, b in high) >= 0.95 * len(high)
     for p, j in got.items():
         assert p in truth and abs(truth[p] - j) < 1e-9
 
 
+def test_copies_of_a_text_are_listed_once_each(spark):
+    from jobtide.operators.similarity import near_duplicate_pairs
+    docs = spark.createDataFrame([(i, "a text that came many times") for i in range(50)], "id BIGINT, text STRING")
+    got = sorted((r.a.id, r.b.id, r.jaccard) for r in near_duplicate_pairs(docs, ["id"], "text").collect())
+    assert got == [(0, i, 1.0) for i in range(1, 50)]
+
+
 def test_top_k_jaccard_is_the_same_for_any_block_size(spark):
     from jobtide.operators.similarity import top_k_jaccard
     # made-up item sets, including ties, an empty overlap and a one-item set
@@ -140,3 +153,10 @@ def test_top_k_jaccard_is_the_same_for_any_block_size(spark):
                        key=lambda t: (-t[0], t[1]))[:5]
         want += [(e, r + 1, o, j) for r, (j, o) in enumerate(cands)]
     assert [(e, r, o) for e, r, o, _ in one] == [(e, r, o) for e, r, o, _ in sorted(want)]
+
+
+def test_similar_texts_under_one_key_are_a_pair(spark):
+    from jobtide.operators.similarity import near_duplicate_pairs
+    long = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, long), (1, long + " more")], "id BIGINT, text STRING")
+    assert [(r.a.id, r.b.id, r.jaccard) for r in near_duplicate_pairs(docs, ["id"], "text").collect()] == [(1, 1, 198 / 199)]
