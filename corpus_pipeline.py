@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm import benchmarks, host_rules, lines, near_copies, pieces
-from jobtide.llm.frames import written
+from jobtide.llm.frames import left_out, written
 from jobtide.sources.tables import read_table
 
 
@@ -30,10 +30,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop near copies of an earlier document; documents without an id count as the last."""
-    later = (near_copies.near_copies(docs).where("not first")
-             .select(F.col("doc_id").alias("__key"), F.col("text_hash").alias("__hash")).distinct())
-    same = docs["doc_id"].eqNullSafe(later["__key"]) & (F.xxhash64(docs["text"]) == later["__hash"])
-    return docs.join(later, same, "left_anti")
+    later = near_copies.near_copies(docs).where("not first").select("doc_id", "text_hash")
+    return left_out(docs, later, "doc_id", "text")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
