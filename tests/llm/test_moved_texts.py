@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from jobtide.llm import benchmarks, frames
+from jobtide.llm import benchmarks, frames, repeats
+from jobtide.session import work_root
 
 DOCS = "doc_id BIGINT, text STRING"
 
@@ -43,3 +46,14 @@ def test_clean_documents_stay_in_place(spark, moved):
     assert sorted(map(str, left)) == sorted(str(r) for r in spark.createDataFrame(
         [r for r in rows if r[1] != words("d7")], DOCS).collect())
     assert moved == [2]
+
+
+def test_runs_of_strings_are_not_kept_on_disk(spark, moved):
+    folder = f"{work_root(spark)}/jobtide"
+    os.makedirs(folder, exist_ok=True)
+    before = set(os.listdir(folder))
+    rows = [(i, words(f"d{i}")) for i in range(50)] + [(90, "new " + words("d7")), (None, None)]
+    left = repeats.without_repeats(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in left if r.n_removed} == {90: b"new "}
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == {"repeats"}
+    assert moved == [1]
