@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from jobtide.llm import benchmarks, frames, repeats
+from jobtide.llm import benchmarks, frames, lines, repeats
 from jobtide.session import work_root
 
 DOCS = "doc_id BIGINT, text STRING"
@@ -48,6 +48,13 @@ def test_clean_documents_stay_in_place(spark, moved):
     assert moved == [2]
 
 
+def test_lines_are_cut_without_moving_other_texts(spark, moved):
+    rows = [(i, words(f"d{i}")) for i in range(50)] + [(90, "new\n" + words("d7")), (None, None)]
+    left = lines.without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in left} == dict(rows) | {90: "new"}
+    assert moved == [1]
+
+
 def test_runs_of_strings_are_not_kept_on_disk(spark, moved):
     folder = f"{work_root(spark)}/jobtide"
     os.makedirs(folder, exist_ok=True)
