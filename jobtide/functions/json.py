export_typed_load: unwrap each record once, not once per column

Symptom: export_typed_load took 4,557 CPU seconds per GB of export lines, nearly all in the JVM.
Evidence: for each of the six columns the whole record was written as JSON text to count its wrappers, then turned into a map as many times as it held wrappers at any depth.
Fix: unwrap the record and every field in one step each, shared by all columns, and count wrappers only where a value has one.
Effect: at 1 GB of input CPU 1094 -> 263 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 95 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5736 -> 626 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 258 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1167 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 107 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -66,14 +66,21 @@ def without_null_fields(c: Column) -> Column:
 
 
 def unwrapped(value: Column) -> Column:
-    """A VARIANT value without extended-JSON wrappers: objects whose only field starts with '$'."""
-    def inner(v: Column) -> Column:
-        fields = F.try_variant_get(v, "$", "map<string,variant>")
-        only = (F.size(fields) == 1) & F.map_keys(fields)[0].startswith("$")
-        return F.when(only, F.map_values(fields)[0]).otherwise(v)
+    """A VARIANT value without extended-JSON wrappers: objects whose only field starts with '$'.
 
+    Pass a column rather than a longer expression, since it is read several times.
+    """
+    def fields(v: Column) -> Column:
+        return F.try_variant_get(v, "$", "map<string,variant>")
+
+    def wraps(v: Column) -> Column:
+        return (F.size(fields(v)) == 1) & F.map_keys(fields(v))[0].startswith("$")
+
+    # most values have no wrapper, and need not be written as text to count those inside
     wrappers = F.regexp_count(F.to_json(value), F.lit(r'\{"\$'))
-    return F.aggregate(F.sequence(F.lit(0), F.coalesce(wrappers, F.lit(0))), value, lambda v, _: inner(v))
+    return F.when(wraps(value), F.aggregate(
+        F.sequence(F.lit(1), wrappers), value, lambda v, _: F.when(wraps(v), F.map_values(fields(v))[0]).otherwise(v))
+                  ).otherwise(value)
 
 
 def check_unique_keys(original: Column, rewritten: Column) -> Column:

@@ -98,6 +98,22 @@ def converted(value: Column, to: str) -> Column:
     raise ValueError(f"no conversion to {to}")
 
 
+def with_fields(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Put ``fields`` of ``record`` (names joined by dots) in its place, as VARIANT columns without wrappers.
+
+    Values are taken in one step and unwrapped in the next, so each is unwrapped
+    once, the record too, however many fields are wanted from it.
+    """
+    taken = records.withColumn("record", unwrapped(F.col("record")))
+    source, paths = dict.fromkeys(fields, "record"), {name: field.split(".") for name, field in fields.items()}
+    while paths:
+        taken = taken.withColumns({n: F.try_variant_get(F.col(source[n]), f'$["{parts[0]}"]', "variant")
+                                   for n, parts in paths.items()})
+        taken = taken.withColumns({n: unwrapped(F.col(n)) for n in paths})
+        source, paths = {n: n for n in paths}, {n: parts[1:] for n, parts in paths.items() if parts[1:]}
+    return taken.drop("record")
+
+
 def typed_records(records: DataFrame, columns: Mapping[str, tuple[str, str]], path: str) -> tuple[DataFrame, dict]:
     """Write chosen fields of ``record`` as typed columns to ``path``; returns the table and failures per column.
 
@@ -105,14 +121,8 @@ def typed_records(records: DataFrame, columns: Mapping[str, tuple[str, str]], pa
     absent or null field gives null.  A value that doesn't fit gives null, too,
     and puts the column's name in ``failed``.  Failures are counted by the write.
     """
-    values = {}
-    for name, (field, _) in columns.items():
-        value = F.col("record")
-        for part in field.split("."):
-            value = F.try_variant_get(unwrapped(value), f'$["{part}"]', "variant")
-        values[f"__{name}"] = unwrapped(value)
     others = [c for c in records.columns if c != "record"]
-    taken = records.select(*others, *[v.alias(n) for n, v in values.items()])
+    taken = with_fields(records, {f"__{name}": field for name, (field, _) in columns.items()})
     results = {name: converted(F.col(f"__{name}"), to) for name, (_, to) in columns.items()}
     taken = taken.select("*", *[v.alias(n) for n, v in results.items()])
     there = {n: F.col(f"__{n}").isNotNull() & ~F.is_variant_null(F.col(f"__{n}")) for n in columns}

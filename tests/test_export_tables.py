@@ -134,3 +134,16 @@ def test_failures_are_counted_by_the_write(spark):
                                                   {"whole": ("n", "BIGINT"), "any": ("n", "DOUBLE")}, run_dir(spark, "typed"))
     assert [r.whole for r in table.orderBy("i").collect()] == [5, None, None, 6, None, None, None, None, None, None, 7]
     assert failures == {"whole": 5, "any": 3}
+
+
+def test_a_record_is_unwrapped_once_for_all_fields(spark):
+    # records made up for the test: wrappers around, above and beside the wanted fields, and values without any
+    texts = ['{"a":{"$x":{"b":{"$y":{"$z":1}}}},"c":{"$d":2}}', '{"$r":{"$s":{"a":{"b":3},"c":{"$d":[{"$e":4}]}}}}',
+             '{"a":{"$x":1,"b":5},"c":{"$d":null}}', '{"a":[{"b":6}],"c":{}}', '{"c":"{\\"$d\\":7}"}', "{}", "null", "[]", None]
+    records = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    taken = export_tables.with_fields(records.select("i", F.parse_json("t").alias("record")), {"b": "a.b", "c": "c", "d": "c"})
+    rows = taken.select("i", *[F.to_json(n).alias(n) for n in ("b", "c", "d")]).orderBy("i").collect()
+    assert [r.b for r in rows] == ["1", "3", "5", None, None, None, None, None, None]
+    assert [r.c for r in rows] == [r.d for r in rows] == ["2", '[{"$e":4}]', "null", "{}", '"{\\"$d\\":7}"', None, None, None, None]
+    plan = taken._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 5  # the record, a, a.b and c for each of its two columns
